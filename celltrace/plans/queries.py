@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltrace.operators import nested as _nested
 from celltrace.plans import reports, shredding, two_way, values
+from celltrace.plans import three_way as _three
 from celltrace.plans.pipeline import Reconciliation
 from celltrace.sources import documents, manifest
 from celltrace.sources.tables import Tables
@@ -226,3 +228,104 @@ def gold_without_document(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_gold_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.silver_gold_load_gaps(_rec(spark, folder))
+
+
+# silver and three-way --------------------------------------------------------
+
+
+def _tw(spark: SparkSession, folder: str, files: DataFrame | None = None, run_id: str | None = None):
+    return _three.ThreeWay(_rec(spark, folder, files), run_id)
+
+
+def lineage_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return _tw(spark, folder).lineage
+
+
+def silver_scope(spark: SparkSession, folder: str) -> DataFrame:
+    return _tw(spark, folder).scope
+
+
+def scope_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _tw(spark, folder).scoped_rows
+
+
+def silver_table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return _tw(spark, folder).audit
+
+
+def silver_pivot_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return _tw(spark, folder).pivot_columns
+
+
+def silver_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return _tw(spark, folder).silver_lookup()
+
+
+def reconcile_three_way(spark: SparkSession, folder: str) -> DataFrame:
+    return _tw(spark, folder).reconciled
+
+
+def compare_strict(spark: SparkSession, folder: str) -> DataFrame:
+    return _three.compare_strict_pairs(_tw(spark, folder))
+
+
+def three_way_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _three.three_way_summary(_tw(spark, folder))
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _three.run_summary(_tw(spark, folder))
+
+
+def numbered_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _nested.numbered_rows(Tables(spark, folder).silver_return_rows)
+
+
+def _silver_payloads(t: Tables, table: str) -> list[str]:
+    rows = (t.field_dictionary.where(F.col("tabla_origen") == table).select("campo_anidado").distinct()
+            .limit(1000).collect())
+    return sorted(r[0] for r in rows if r[0] is not None and r[0] in t[table].columns)
+
+
+def parse_json_column(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    df = t.silver_returns
+    for c in _silver_payloads(t, "silver_returns"):
+        df = _nested.parse_json_column(df, c)
+    return df
+
+
+def flatten_nested(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    payloads = _silver_payloads(t, "silver_returns")
+    df = t.silver_returns
+    for c in payloads:
+        df = _nested.parse_json_column(df, c)
+    return _nested.flatten_nested(df, columns=payloads)
+
+
+def unique_columns(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    df = t.silver_returns
+    flat = _nested.flatten_nested(_nested.parse_json_column(df, "montos_json"), columns=["montos_json"])
+    base = [c for c in df.columns if c != "montos_json"]
+    new = [c for c in flat.columns if c not in base]
+    renamed = _nested.unique_columns(flat.select(*new), set(base), 1, {"rfcDeclarante", "numeroOperacion",
+                                                                        "id_ejecucion"})
+    return flat.toDF(*[c if c in base else renamed.columns[new.index(c)] for c in flat.columns])
+
+
+def expand_silver_table(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _nested.expand_payloads(t.silver_returns, _silver_payloads(t, "silver_returns"),
+                                   ["rfcDeclarante", "numeroOperacion", "id_ejecucion"])
+
+
+def payload_member_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    parts = [
+        _nested.member_inventory(t.silver_returns, "silver_returns", "datos_json"),
+        _nested.member_inventory(t.silver_returns, "silver_returns", "montos_json"),
+        _nested.member_inventory(t.silver_return_rows, "silver_return_rows", "detalle_json"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
