@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.operators import nested as _nested
+from celltrace.plans import jobs as _jobs
 from celltrace.plans import reports, shredding, two_way, values
 from celltrace.plans import three_way as _three
 from celltrace.plans.pipeline import Reconciliation
@@ -329,3 +330,31 @@ def payload_member_inventory(spark: SparkSession, folder: str) -> DataFrame:
         _nested.member_inventory(t.silver_return_rows, "silver_return_rows", "detalle_json"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# whole jobs ------------------------------------------------------------------
+
+
+def export_two_way(spark: SparkSession, folder: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return _jobs.export_two_way(t, run_id or default_run_id(t), out or _jobs.output_root(spark)).rows
+
+
+def write_report_csv(spark: SparkSession, folder: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    run = run_id or default_run_id(t)
+    rec, _ = _jobs.run_reconciliation(t, run)
+    return _jobs.write_report_csv(two_way.reconcile_two_way(rec), run, out or _jobs.output_root(spark))
+
+
+def export_three_way(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return _jobs.export_three_way(t, run_id or default_run_id(t)).rows
+
+
+def publish_field_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _jobs.publish_field_table(_rec(spark, folder), (out or _jobs.output_root(spark)) + "/field_table")
+
+
+def merge_verdict_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _jobs.merge_verdict_history(Tables(spark, folder), (out or _jobs.output_root(spark)) + "/history")
