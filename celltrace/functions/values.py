@@ -15,8 +15,15 @@ from pyspark.sql import types as T
 
 from celltrace.spec import DEFAULT_SPEC, DIFERENTE, DIFERENTE_FORMATO, IGUAL, Spec
 
-# Leading or trailing white space as Unicode defines it (tabs, no-break spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space as Unicode defines it (the White_Space property): tab, line feed,
+# vertical tab, form feed, carriage return, space, next line, no-break space,
+# ogham space mark, en quad through hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A number: optional sign, digits with optional fraction or a fraction alone,
 # optional exponent. 'NaN', 'inf', '1_000' and '1d' are text.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -29,8 +36,8 @@ def _col(c) -> Column:
 
 
 def utrim(c) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a plain trim, no regex)."""
+    return F.btrim(_col(c), F.lit(UNICODE_SPACE))
 
 
 def is_number(c) -> Column:
@@ -60,17 +67,18 @@ def value_parts(c, exact: bool = False) -> dict[str, Column]:
     """Expressions for the facts the verdict rules test about one value."""
     c = _col(c)
     t = utrim(c)
+    num = F.coalesce(t.rlike(NUMBER_PATTERN), F.lit(False))
     parts = {
         "null": c.isNull(),
         "trim": t,
-        "num": F.coalesce(t.rlike(NUMBER_PATTERN), F.lit(False)),
-        "dbl": F.when(t.rlike(NUMBER_PATTERN), t.try_cast(T.DoubleType())),
+        "num": num,
+        "dbl": F.when(num, t.try_cast(T.DoubleType())),
         "date": F.coalesce(c.rlike(DATE_PATTERN), F.lit(False)),
         "bool": F.coalesce(F.lower(t).isin("true", "false"), F.lit(False)),
     }
     if exact:
-        parts["dec"] = F.when(t.rlike(NUMBER_PATTERN), t.try_cast(T.DecimalType(38, 18)))
-        parts["dec0"] = F.when(t.rlike(NUMBER_PATTERN), t.try_cast(T.DecimalType(38, 0)))
+        parts["dec"] = F.when(num, t.try_cast(T.DecimalType(38, 18)))
+        parts["dec0"] = F.when(num, t.try_cast(T.DecimalType(38, 0)))
     return parts
 
 

@@ -101,21 +101,23 @@ def _unit_type() -> str:
     )
 
 
-def explode_periods(docs: DataFrame) -> DataFrame:
+def explode_periods(docs: DataFrame, outer: bool = False) -> DataFrame:
     """One row per document, concept and period, repeated periods kept.
 
     `docs` is `sources.documents.parsed_documents` output. Positions are 0-based.
-    The `period` column keeps the period's members for later steps.
+    The `period` column keeps the period's members for later steps. With
+    `outer`, a document or concept without periods keeps one row of nulls.
     """
+    explode = F.posexplode_outer if outer else F.posexplode
     concepts = docs.select(
         "path", "file_name", "entity_id", "year", "updated_at",
-        F.posexplode("concept_list").alias("concept_pos", "concept"),
+        explode("concept_list").alias("concept_pos", "concept"),
     )
     periods = concepts.select(
         "path", "file_name", "entity_id", "year", "updated_at", "concept_pos",
         F.col("concept.Id").alias("concept_id"),
         F.col("concept.Descripcion").alias("description"),
-        F.posexplode("concept.Periodos").alias("period_pos", "period"),
+        explode("concept.Periodos").alias("period_pos", "period"),
     )
     return periods.select(
         "path", "file_name", "entity_id", "year", "updated_at",
@@ -194,8 +196,16 @@ def units_with_pivots(units: DataFrame, rules: DataFrame, spec: Spec = DEFAULT_S
     )
 
 
-def field_occurrences(units: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
-    """One row per field occurrence (entries with a null key are dropped)."""
+SHREDDED_COLUMNS = (
+    "path", "file_name", "entity_id", "year", "updated_at", "concept_pos", "concept_id", "description",
+    "period_pos", "declaration_id", "payment_status", "kind", "group_name", "item_pos", "entry_pos",
+    "key", "value", "origin", "pivot_key", "pivot_value",
+)
+OCCURRENCE_COLUMNS = tuple(c for c in SHREDDED_COLUMNS if c != "payment_status")
+
+
+def unit_entries(units: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """One row per entry of each unit; a unit without entries keeps one row with a null key."""
     kind = F.col("u_kind")
     entries = (
         F.when(kind.isin(DIRECT, ITEM),
@@ -211,21 +221,40 @@ def field_occurrences(units: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
         .when(kind == SCALAR, F.lit(spec.origin_scalar))
         .otherwise(F.col("u_group_name"))
     )
-    base = [c for c in units.columns if not c.startswith("u_") and c not in ("pivot_key", "pivot_value")]
-    return (
-        units.where(kind != GROUP)
-        .select(
-            *base,
-            kind.alias("kind"),
-            F.col("u_group_name").alias("group_name"),
-            F.col("u_item_pos").alias("item_pos"),
-            origin.alias("origin"),
-            F.when(kind.isin(ITEM, PAIR), F.col("pivot_key")).alias("pivot_key"),
-            F.when(kind == ITEM, F.col("pivot_value")).alias("pivot_value"),
-            F.inline(F.coalesce(entries, F.array().cast("array<struct<entry_pos: int, key: string, value: string>>"))),
-        )
-        .where(F.col("key").isNotNull())
-    )
+    return units.select(
+        *[c for c in SHREDDED_COLUMNS[:11]],
+        kind.alias("kind"),
+        F.col("u_group_name").alias("group_name"),
+        F.col("u_item_pos").alias("item_pos"),
+        origin.alias("origin"),
+        F.when(kind.isin(ITEM, PAIR, GROUP), F.col("pivot_key")).alias("pivot_key"),
+        F.when(kind == ITEM, F.col("pivot_value")).alias("pivot_value"),
+        F.inline_outer(entries),
+    ).select(*SHREDDED_COLUMNS)
+
+
+def shred_documents(docs: DataFrame, rules: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """Every parsed document in one pass: a row per field entry, per entry-less unit,
+    and per document or concept without periods, so all shredded views (periods,
+    units, fields, numbering) can be read from this one table."""
+    periods = explode_periods(docs, outer=True)
+    return unit_entries(units_with_pivots(period_units(periods, spec), rules, spec), spec)
+
+
+def field_occurrences(shredded: DataFrame) -> DataFrame:
+    """One row per field occurrence (entries with a null key are dropped)."""
+    return shredded.where(F.col("key").isNotNull() & (F.col("kind") != GROUP)).select(*OCCURRENCE_COLUMNS)
+
+
+def first_row_of(shredded: DataFrame, kind: str) -> DataFrame:
+    """One row per unit of `kind` (its first entry, or its entry-less row)."""
+    e = F.col("entry_pos")
+    return shredded.where((F.col("kind") == kind) & (e.isNull() | (e == 0)))
+
+
+def shredded_periods(shredded: DataFrame) -> DataFrame:
+    """One row per period (every period has exactly one direct unit)."""
+    return first_row_of(shredded, DIRECT).where(F.col("period_pos").isNotNull()).select(*SHREDDED_COLUMNS[:11])
 
 
 def operation_numbers(occurrences: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:

@@ -29,6 +29,7 @@ from celltrace.operators.numbering import number_by
 from celltrace.sources.dictionary import scan_dictionary
 from celltrace.sources.documents import NoDocumentsError, parsed_documents, spread
 from celltrace.sources.tables import Tables
+from celltrace.session import materialize
 from celltrace.spec import DEFAULT_SPEC, Spec
 
 
@@ -56,20 +57,22 @@ class Reconciliation:
             raise NoDocumentsError("no landed file parses as a document")
 
     @cached_property
-    def numbering(self) -> DataFrame:
-        return number_by(self.parsed.select("path"), "path", "doc_no")
+    def shredded(self) -> DataFrame:
+        """All documents shredded in one pass, written once when a checkpoint folder is set."""
+        table = shred.shred_documents(self.parsed, self.tables.pivot_rules, self.spec)
+        return materialize(table, "shredded")
 
     @cached_property
-    def periods(self) -> DataFrame:
-        return shred.explode_periods(self.parsed)
+    def numbering(self) -> DataFrame:
+        return number_by(self.shredded.select("path").distinct(), "path", "doc_no")
 
     @cached_property
-    def units(self) -> DataFrame:
-        return shred.units_with_pivots(shred.period_units(self.periods, self.spec), self.tables.pivot_rules, self.spec)
+    def periods(self) -> DataFrame:
+        return shred.shredded_periods(self.shredded)
 
     @cached_property
     def occurrences(self) -> DataFrame:
-        return shred.field_occurrences(self.units, self.spec)
+        return shred.field_occurrences(self.shredded)
 
     @cached_property
     def fields(self) -> DataFrame:

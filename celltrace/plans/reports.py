@@ -18,27 +18,28 @@ from celltrace.spec import DIFERENTE, DIFERENTE_FORMATO, IGUAL, NO_ENCONTRADO
 
 
 def document_scorecard(rec: Reconciliation) -> DataFrame:
-    """Per document: fields, mapped, verdict counts, missing gold rows and bad addresses."""
+    """Per document: fields, mapped, verdict counts, missing gold rows and bad addresses.
+
+    The mapped-field counts come from one aggregation over the lookups, where
+    found rows carry their final verdict and the others a status.
+    """
     fields = rec.field_table.groupBy("doc_no", "file_name").agg(F.count(F.lit(1)).alias("fields"))
-    states = TW.verdicts(rec.lookups, rec.spec).select("doc_no", "state")
-    verdict_counts = states.groupBy("doc_no").agg(
+    found = TW.verdicts(rec.lookups, rec.spec).select("doc_no", "state")
+    others = rec.lookups.where(F.col("error_status").isNotNull() | ~F.col("row_found")).select(
+        "doc_no", F.when(F.col("error_status").isNotNull(), F.lit("ERROR")).otherwise(F.lit(NO_ENCONTRADO)).alias("state")
+    )
+    per_doc = found.unionByName(others).groupBy("doc_no").agg(
+        F.count(F.lit(1)).alias("mapped"),
         F.count_if(F.col("state") == IGUAL).alias("equal"),
         F.count_if(F.col("state") == DIFERENTE).alias("different"),
         F.count_if(F.col("state") == DIFERENTE_FORMATO).alias("format_only"),
-    )
-    lookups = rec.lookups.groupBy("doc_no").agg(
-        F.count(F.lit(1)).alias("mapped"),
-        F.count_if(F.col("error_status").isNull() & ~F.col("row_found")).alias("not_found"),
-        F.count_if(F.col("error_status").isNotNull()).alias("errors"),
+        F.count_if(F.col("state") == NO_ENCONTRADO).alias("not_found"),
+        F.count_if(F.col("state") == "ERROR").alias("errors"),
     )
     zero = F.lit(0).cast("bigint")
-    return (
-        fields.join(lookups, "doc_no", "left").join(verdict_counts, "doc_no", "left")
-        .select(
-            "doc_no", "file_name", "fields",
-            *[F.coalesce(F.col(c), zero).alias(c) for c in
-              ("mapped", "equal", "different", "format_only", "not_found", "errors")],
-        )
+    return fields.join(per_doc, "doc_no", "left").select(
+        "doc_no", "file_name", "fields",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("mapped", "equal", "different", "format_only", "not_found", "errors")],
     )
 
 

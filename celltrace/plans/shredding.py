@@ -60,20 +60,18 @@ def flat_group_fields(rec: Reconciliation) -> DataFrame:
 
 
 def _units(rec: Reconciliation, kind: str) -> DataFrame:
-    return with_doc_no(rec, rec.units.where(F.col("u_kind") == kind))
+    return with_doc_no(rec, shred.first_row_of(rec.shredded, kind))
 
 
 def assign_pivot_keys(rec: Reconciliation) -> DataFrame:
     return _units(rec, shred.GROUP).select(
-        "doc_no", "file_name", "concept_pos", "period_pos", "concept_id",
-        F.col("u_group_name").alias("group_name"), "pivot_key",
+        "doc_no", "file_name", "concept_pos", "period_pos", "concept_id", "group_name", "pivot_key",
     )
 
 
 def pivot_values(rec: Reconciliation) -> DataFrame:
     return _units(rec, shred.ITEM).select(
-        "doc_no", "file_name", "concept_pos", "period_pos", F.col("u_group_name").alias("group_name"),
-        F.col("u_item_pos").alias("item_pos"), "pivot_key", "pivot_value",
+        "doc_no", "file_name", "concept_pos", "period_pos", "group_name", "item_pos", "pivot_key", "pivot_value",
     )
 
 
@@ -82,7 +80,8 @@ def propagate_operation_no(rec: Reconciliation) -> DataFrame:
 
 
 def unprocessed_documents(rec: Reconciliation) -> DataFrame:
-    return shred.unprocessed_documents(rec.files, rec.occurrences, rec.numbering, rec.parsed)
+    heads = rec.shredded.select("path", "entity_id").distinct()
+    return shred.unprocessed_documents(rec.files, rec.occurrences, rec.numbering, heads)
 
 
 def repeated_periods(rec: Reconciliation) -> DataFrame:
@@ -91,7 +90,7 @@ def repeated_periods(rec: Reconciliation) -> DataFrame:
         F.map_entries("period"),
         lambda m: F.struct(m["key"].alias("k"), F.to_json(F.struct(m["value"].alias("v"))).alias("v")),
     )))
-    periods = with_doc_no(rec, rec.periods.withColumn("_canon", canonical))
+    periods = with_doc_no(rec, shred.explode_periods(rec.parsed).withColumn("_canon", canonical))
     return (
         periods.groupBy("doc_no", "file_name", "concept_pos", "declaration_id")
         .agg(F.count(F.lit(1)).cast("int").alias("copies"), F.count_distinct("_canon").alias("_forms"))

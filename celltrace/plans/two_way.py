@@ -26,9 +26,16 @@ def json_path(spec: Spec = DEFAULT_SPEC) -> Column:
     return F.concat(F.col("concept_id"), F.lit("."), F.col("key"))
 
 
-def verdicts(lookups: DataFrame, spec: Spec = DEFAULT_SPEC, exact: bool = False) -> DataFrame:
-    """Two-way rows for found gold rows: first verdict, then the verdict on rendered text."""
-    found = lookups.where(F.col("error_status").isNull() & F.col("row_found"))
+def verdicts(lookups: DataFrame, spec: Spec = DEFAULT_SPEC, exact: bool = False, ordered: bool = False) -> DataFrame:
+    """Two-way rows for found gold rows: first verdict, then the verdict on rendered text.
+
+    With `ordered`, rows are sorted (document number, gold table, JSON path)
+    before the verdicts are computed, so the sort's sampling pass does not
+    evaluate the verdict rules a second time.
+    """
+    found = lookups.where(F.col("error_status").isNull() & F.col("row_found")).withColumn("json_path", json_path(spec))
+    if ordered:
+        found = found.orderBy("doc_no", "gold_table", "json_path")
     df, g = with_parts(found, "gold_value", "_g", exact)
     df, j = with_parts(df, "value", "_j", exact)
     first = verdict_from_parts(g, j, spec, True, exact)
@@ -36,7 +43,7 @@ def verdicts(lookups: DataFrame, spec: Spec = DEFAULT_SPEC, exact: bool = False)
     df = df.withColumns({"lookup_state": first, "_again": again})
     return df.select(
         "doc_no", "file_name", "entity_id", "year", "declaration_id", "concept_id", "key", "origin",
-        "pivot_value", json_path(spec).alias("json_path"), "gold_path",
+        "pivot_value", "json_path", "gold_path",
         F.col("value").alias("json_value"),
         F.coalesce(F.col("gold_value"), F.lit("")).alias("gold_value"),
         "lookup_state",
@@ -56,7 +63,8 @@ def ordered(two_way: DataFrame) -> DataFrame:
 
 
 def reconcile_two_way(rec: Reconciliation, exact: bool = False) -> DataFrame:
-    return ordered(verdicts(rec.lookups, rec.spec, exact))
+    """The two-way report in report order."""
+    return verdicts(rec.lookups, rec.spec, exact, ordered=True).select(*TWO_WAY_COLUMNS)
 
 
 def missing_in_gold(rec: Reconciliation) -> DataFrame:

@@ -48,3 +48,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     scratch = tempfile.mkdtemp(prefix="celltrace-ckpt-")
     spark.sparkContext.setCheckpointDir(scratch)
     return scratch
+
+
+def materialize(df, name: str):
+    """Write `df` once as a table in the shared checkpoint folder and read it back.
+
+    Later branches of the plan then read the written table instead of
+    recomputing its lineage. Without a configured checkpoint folder the
+    DataFrame is returned unchanged (recomputed where used).
+    """
+    import uuid
+
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if not base:
+        return df
+    path = f"{base.rstrip('/')}/celltrace-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -81,3 +81,27 @@ def test_manifest_audit(spark, tables_dir):
     assert {r.file_name: r.status for r in rows} == {
         "AAA-2020.json": "ok", "BBB-2020.json": "ok", "CCC-2020.json": "ok", "DDD-2020.json": "empty",
         "ZZZ-2020.json": "missing"}
+
+
+def test_run_summary_and_scorecard(spark, tables_dir):
+    summary = {r.layer: (r.processed, r.errors, r.not_found) for r in q.run_summary(spark, tables_dir).collect()}
+    mapped = q.map_fields(spark, tables_dir).count()
+    assert summary["gold_two_way"] == (mapped, 1, 1)
+    assert summary["gold_three_way"][0] == summary["silver_three_way"][0] == mapped
+    card = q.document_scorecard(spark, tables_dir).collect()
+    for r in card:
+        assert r.mapped == r.equal + r.different + r.format_only + r.not_found + r.errors
+    a = [r for r in card if r.file_name == "AAA-2020.json"][0]
+    assert (a.equal, a.different, a.format_only, a.errors) == (6, 2, 2, 1)
+
+
+def test_csv_report_round_trip(spark, tables_dir, tmp_path):
+    from celltrace.plans.jobs import read_report_csv, write_report_csv
+    rows = q.reconcile_two_way(spark, tables_dir)
+    out = write_report_csv(rows, "R1", str(tmp_path)).collect()[0]
+    files = [p.name for p in tmp_path.iterdir()]
+    assert files == [out.file_name] and out.file_name.startswith("R1_")
+    back = read_report_csv(spark, str(tmp_path / out.file_name)).collect()
+    # Nulls and empty texts both read back as empty.
+    want = [tuple("" if v is None else str(v) for v in r) for r in rows.collect()]
+    assert [tuple("" if v is None else v for v in r) for r in back] == want
