@@ -248,3 +248,25 @@ WHERE g.idEjecucionNPSI IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM silver_returns s
   WHERE s.rfcDeclarante = g.RFC AND lower(trim(s.id_ejecucion)) = lower(trim(g.idEjecucionNPSI)))
 """
+
+GOLD_WITHOUT_DOCUMENT_SQL = """
+WITH f AS (
+  SELECT CASE WHEN left(content, 1) = chr(65279) THEN substr(content, 2) ELSE content END AS t FROM filing_files
+),
+d AS (SELECT t::JSON AS j FROM f WHERE json_valid(t) AND json_type(t::JSON) = 'OBJECT'),
+c AS (
+  SELECT j, json_extract(j, '$.Conceptos[' || ci || ']') AS c
+  FROM d, range((CASE WHEN json_type(j, '$.Conceptos') = 'ARRAY' THEN json_array_length(j, '$.Conceptos') ELSE 0 END)::BIGINT) r(ci)
+),
+p AS (
+  SELECT json_extract_string(j, '$.RFC') AS entity_id, TRY_CAST(json_extract_string(j, '$.Ejercicio') AS INTEGER) AS year,
+         json_extract_string(json_extract(c, '$.Periodos[' || pi || ']'), '$.IdDeclaracion') AS declaration_id
+  FROM c, range((CASE WHEN json_type(c, '$.Periodos') = 'ARRAY' THEN json_array_length(c, '$.Periodos') ELSE 0 END)::BIGINT) r(pi)
+),
+g AS (
+  SELECT RFC AS entity_id, Ejercicio AS year, IdentificadorDeclaracion AS declaration_id, count(*) AS rows
+  FROM gold_returns GROUP BY 1, 2, 3
+)
+SELECT g.entity_id, g.year::INTEGER AS year, g.declaration_id, g.rows FROM g
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.entity_id = g.entity_id AND p.year = g.year AND p.declaration_id = g.declaration_id)
+"""

@@ -123,3 +123,72 @@ def latest_document_version(rec: Reconciliation) -> DataFrame:
         .select("entity_id", "year", F.col("_best.path").alias("path"), F.col("_best.updated_at").alias("updated_at"),
                 "versions")
     )
+
+
+# Reference SQL (DuckDB, tables as views). Documents are parsed with DuckDB's own
+# JSON functions, so these check the shredding independently.
+_DOCS_SQL = """
+WITH f AS (
+  SELECT path, CASE WHEN left(content, 1) = chr(65279) THEN substr(content, 2) ELSE content END AS t
+  FROM filing_files
+),
+d AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS file_name, t::JSON AS j,
+         (row_number() OVER (ORDER BY path))::INTEGER AS doc_no
+  FROM f WHERE json_valid(t) AND json_type(t::JSON) = 'OBJECT'
+),
+c AS (
+  SELECT d.*, json_extract_string(j, '$.RFC') AS entity_id, json_extract_string(j, '$.Ejercicio') AS year,
+         json_extract_string(j, '$.FechaActualizacion') AS updated_at,
+         ci, json_extract(j, '$.Conceptos[' || ci || ']') AS c
+  FROM d, range((CASE WHEN json_type(j, '$.Conceptos') = 'ARRAY' THEN json_array_length(j, '$.Conceptos') ELSE 0 END)::BIGINT) r(ci)
+),
+p AS (
+  SELECT c.*, json_extract_string(c, '$.Id') AS concept_id, json_extract_string(c, '$.Descripcion') AS description,
+         pi, json_extract(c, '$.Periodos[' || pi || ']') AS p
+  FROM c, range((CASE WHEN json_type(c, '$.Periodos') = 'ARRAY' THEN json_array_length(c, '$.Periodos') ELSE 0 END)::BIGINT) r(pi)
+),
+periods AS (
+  SELECT doc_no, file_name, entity_id, year, updated_at, ci::INTEGER AS concept_pos, concept_id, description,
+         pi::INTEGER AS period_pos, json_extract_string(p, '$.IdDeclaracion') AS declaration_id,
+         json_extract_string(p, '$.IdEstatusPago') AS payment_status, p
+  FROM p
+)
+"""
+
+EXPLODE_PERIODS_SQL = _DOCS_SQL + """
+SELECT doc_no, file_name, entity_id, year, updated_at, concept_pos, concept_id, description, period_pos,
+       declaration_id, payment_status
+FROM periods
+"""
+
+DIRECT_FIELDS_SQL = _DOCS_SQL + """
+, e AS (
+  SELECT periods.*, ei, json_extract(p, '$.Campos[' || ei || ']') AS e
+  FROM periods, range((CASE WHEN json_type(p, '$.Campos') = 'ARRAY' THEN json_array_length(p, '$.Campos') ELSE 0 END)::BIGINT) r(ei)
+)
+SELECT doc_no, file_name, concept_pos, period_pos, ei::INTEGER AS entry_pos, concept_id, declaration_id,
+       json_extract_string(e, '$.Clave') AS key, json_extract_string(e, '$.Valor') AS value,
+       'Campos_Directos' AS origin, NULL::VARCHAR AS pivot_key, NULL::VARCHAR AS pivot_value
+FROM e WHERE json_extract_string(e, '$.Clave') IS NOT NULL
+"""
+
+STATUS_FIELD_SQL = _DOCS_SQL + """
+SELECT doc_no, file_name, concept_pos, period_pos, declaration_id, 'IdEstatusPago' AS key, payment_status AS value,
+       'Metadato_SAT' AS origin, 'IdEstatusPago' AS target_column
+FROM periods WHERE payment_status IS NOT NULL
+"""
+
+LATEST_DOCUMENT_VERSION_SQL = _DOCS_SQL + """
+, v AS (
+  SELECT json_extract_string(j, '$.RFC') AS entity_id, json_extract_string(j, '$.Ejercicio') AS year, path,
+         json_extract_string(j, '$.FechaActualizacion') AS updated_at FROM d
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, year ORDER BY
+              COALESCE(TRY_CAST(updated_at AS TIMESTAMP), TIMESTAMP '0001-01-01') DESC, path DESC) AS rn,
+            (count(*) OVER (PARTITION BY entity_id, year))::INTEGER AS versions
+  FROM v
+)
+SELECT entity_id, year, path, updated_at, versions FROM r WHERE rn = 1
+"""
