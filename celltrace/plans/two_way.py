@@ -35,7 +35,11 @@ def verdicts(lookups: DataFrame, spec: Spec = DEFAULT_SPEC, exact: bool = False,
     """
     found = lookups.where(F.col("error_status").isNull() & F.col("row_found")).withColumn("json_path", json_path(spec))
     if ordered:
-        found = found.orderBy("doc_no", "gold_table", "json_path")
+        # Range partitions with an explicit count stay as many tasks after the sort
+        # (AQE would merge a plain sort's partitions), so the verdicts run in parallel.
+        n = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keys = ["doc_no", "gold_table", "json_path"]
+        found = found.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     df, g = with_parts(found, "gold_value", "_g", exact)
     df, j = with_parts(df, "value", "_j", exact)
     first = verdict_from_parts(g, j, spec, True, exact)
