@@ -135,11 +135,13 @@ def gold_cells(gold: dict[str, DataFrame], plan: CellPlan, spec: Spec = DEFAULT_
 
 
 def lookup_gold(addresses: DataFrame, gold: dict[str, DataFrame], plan: CellPlan,
-                spec: Spec = DEFAULT_SPEC) -> DataFrame:
+                spec: Spec = DEFAULT_SPEC, cells: DataFrame | None = None) -> DataFrame:
     """Add row_found, match_count, gold_value, gold_run_id, source_run_id.
 
     `addresses` carries resolve_gold_address and address_status columns. Rows
     with an invalid address get no lookup (row_found false, match_count 0).
+    `cells` may be a `gold_cells` table built earlier with the same plan (for
+    example once for a whole stream).
     """
     valid = F.col("error_status").isNull()
     table = F.col("gold_table")
@@ -150,7 +152,7 @@ def lookup_gold(addresses: DataFrame, gold: dict[str, DataFrame], plan: CellPlan
         "_a_pval": plan.pivot_key(table, F.col("pivot_column"), F.col("pivot_value")),
         "_a_idx": plan.cell_index(table, F.col("gold_column")),
     })
-    cells = gold_cells(gold, plan, spec)
+    cells = cells if cells is not None else gold_cells(gold, plan, spec)
     cond = (
         (F.col("_a_table") == F.col("k_table"))
         & (F.col("entity_id") == F.col("k_entity"))

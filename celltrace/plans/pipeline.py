@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrace.operators import shred
-from celltrace.operators.lookup import CellPlan, lookup_gold
+from celltrace.operators.lookup import CellPlan, gold_cells, lookup_gold
 from celltrace.operators.mapping import (
     GoldCatalog,
     address_status,
@@ -33,6 +33,21 @@ from celltrace.session import materialize
 from celltrace.spec import DEFAULT_SPEC, Spec
 
 
+class GoldIndex:
+    """The reduced gold cell table and its plan, built once and shared by many runs.
+
+    A stream reconciles many small batches against the same gold tables; the
+    gold reduction is written once (when a checkpoint folder is configured)
+    instead of being recomputed for every batch.
+    """
+
+    def __init__(self, tables: Tables, spec: Spec = DEFAULT_SPEC, database: str | None = None):
+        gold = {t: tables[t] for t in spec.gold_tables}
+        dictionary = scan_dictionary(tables.field_dictionary, database or spec.database, spec)
+        self.plan = CellPlan.build(gold, dictionary, tables.pivot_rules, spec)
+        self.cells = materialize(gold_cells(gold, self.plan, spec), "gold_cells")
+
+
 class Reconciliation:
     """All stages of a reconciliation over a set of landed files.
 
@@ -41,11 +56,12 @@ class Reconciliation:
     """
 
     def __init__(self, tables: Tables, files: DataFrame | None = None, spec: Spec = DEFAULT_SPEC,
-                 database: str | None = None):
+                 database: str | None = None, gold_index: "GoldIndex | None" = None):
         self.tables = tables
         self.spec = spec
         self.database = database or spec.database
         self.files = spread(files if files is not None else tables.filing_files)
+        self.gold_index = gold_index
 
     # documents ------------------------------------------------------------
     @cached_property
@@ -112,6 +128,8 @@ class Reconciliation:
 
     @cached_property
     def cell_plan(self) -> CellPlan:
+        if self.gold_index is not None:
+            return self.gold_index.plan
         return CellPlan.build(self.gold, self.dictionary, self.tables.pivot_rules, self.spec)
 
     @cached_property
@@ -121,7 +139,8 @@ class Reconciliation:
     @cached_property
     def lookups(self) -> DataFrame:
         """Every mapped field with its gold lookup result (invalid addresses not looked up)."""
-        return lookup_gold(self.addresses, self.gold, self.cell_plan, self.spec)
+        cells = self.gold_index.cells if self.gold_index is not None else None
+        return lookup_gold(self.addresses, self.gold, self.cell_plan, self.spec, cells)
 
     @cached_property
     def errors(self) -> DataFrame:
