@@ -227,6 +227,10 @@ def gold_without_document(spark: SparkSession, folder: str) -> DataFrame:
     return reports.gold_without_document(_rec(spark, folder))
 
 
+def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.resubmission_changes(_rec(spark, folder))
+
+
 def silver_gold_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.silver_gold_load_gaps(_rec(spark, folder))
 

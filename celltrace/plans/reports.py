@@ -270,3 +270,40 @@ g AS (
 SELECT g.entity_id, g.year::INTEGER AS year, g.declaration_id, g.rows FROM g
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.entity_id = g.entity_id AND p.year = g.year AND p.declaration_id = g.declaration_id)
 """
+
+
+def resubmission_changes(rec: Reconciliation) -> DataFrame:
+    """Fields that changed between the latest and the previous version of a taxpayer-year.
+
+    Versions are the parseable files of one (entity_id, year), ordered by
+    updated_at read as a timestamp (unparseable counts as oldest), then path.
+    A field is identified by concept, declaration, key, origin and pivot value;
+    its distinct submitted values are compared between the two versions.
+    """
+    oldest = F.lit("0001-01-01 00:00:00").cast("timestamp")
+    docs = rec.parsed.select(
+        "path", "entity_id", "year",
+        F.coalesce(F.col("updated_at").try_cast("timestamp"), oldest).alias("_ts"),
+    )
+    ranked = docs.withColumn("_v", F.row_number().over(
+        Window.partitionBy("entity_id", "year").orderBy(F.col("_ts").desc(), F.col("path").desc())
+    )).where(F.col("_v") <= 2)
+    multi = ranked.groupBy("entity_id", "year").agg(F.max("_v").alias("_n")).where(F.col("_n") == 2)
+    cond = ranked["entity_id"].eqNullSafe(multi["entity_id"]) & ranked["year"].eqNullSafe(multi["year"])
+    versions = ranked.join(multi, cond, "left_semi").select("path", "_v")
+    f = rec.fields.join(versions, "path")
+    field = ["entity_id", "year", "concept_id", "declaration_id", "key", "origin", "pivot_value"]
+    per_field = f.groupBy(*field).agg(
+        F.array_sort(F.collect_set(F.when(F.col("_v") == 2, F.coalesce(F.col("value"), F.lit("\u0000null"))))).alias("p"),
+        F.array_sort(F.collect_set(F.when(F.col("_v") == 1, F.coalesce(F.col("value"), F.lit("\u0000null"))))).alias("l"),
+    )
+
+    def shown(c: str):
+        return F.transform(F.col(c), lambda x: F.when(x != F.lit("\u0000null"), x))
+
+    change = (
+        F.when(F.size("p") == 0, F.lit("added")).when(F.size("l") == 0, F.lit("removed")).otherwise(F.lit("changed"))
+    )
+    return per_field.where(F.col("p") != F.col("l")).select(
+        *field, shown("p").alias("previous_values"), shown("l").alias("latest_values"), change.alias("change")
+    )

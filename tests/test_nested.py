@@ -72,3 +72,26 @@ def test_nested_group_is_named_by_path(spark, tmp_path):
     got = sorted((r.group_name, r.key, r.value, r.pivot_key, r.pivot_value)
                  for r in rec.occurrences.where("kind = 'item'").collect())
     assert got == [("G", "1", "a", "1", "a"), ("G.H", "2", "b", None, None)]
+
+
+def test_resubmission_changes(spark, tmp_path):
+    from celltrace.plans.reports import resubmission_changes
+
+    # Two made-up versions of one taxpayer-year: one field changes, one is added, one removed.
+    def doc(updated, fields):
+        return json.dumps({"RFC": "R9", "Ejercicio": "2022", "FechaActualizacion": updated, "Conceptos": [
+            {"Id": "210", "Periodos": [{"IdDeclaracion": "D", "Campos": [{"Clave": k, "Valor": v} for k, v in fields]}]}]})
+
+    root = tmp_path / "v"
+    root.mkdir()
+    contents = [doc("2022-01-01 00:00:00.000", [("1", "a"), ("2", "b")]),
+                doc("2022-06-01 00:00:00.000", [("1", "a2"), ("3", "c")])]
+    pq.write_table(pa.table({"path": ["/landing/declaraciones/R1/R9-2022.json", "/landing/declaraciones/R2/R9-2022.json"],
+                             "modified": pa.array([0, 1], pa.timestamp("us", tz="UTC")),
+                             "length": pa.array([1, 1], pa.int64()), "content": contents}),
+                   str(root / "filing_files.parquet"))
+    pq.write_table(pa.table({"id_concepto": pa.array([210], pa.int32()), "grupo": ["G"], "clave_pivote": ["1"]}),
+                   str(root / "pivot_rules.parquet"))
+    rows = resubmission_changes(Reconciliation(Tables(spark, str(root)))).collect()
+    got = sorted((r.key, tuple(r.previous_values), tuple(r.latest_values), r.change) for r in rows)
+    assert got == [("1", ("a",), ("a2",), "changed"), ("2", ("b",), (), "removed"), ("3", (), ("c",), "added")]
