@@ -62,6 +62,26 @@ def leaves(members: Column, depth: int) -> Column:
     return F.flatten(F.transform(bound, one))
 
 
+def leaf_map(leaf_list: Column) -> Column:
+    """The leaves as a `map<name, value>`, keeping the first leaf of each name.
+
+    Leaves are sorted natively by (name, position), repeats of a name dropped,
+    and the rest turned into a map, so each later lookup is a map probe rather
+    than a scan of the leaves.
+    """
+    ordered = F.array_sort(F.transform(
+        leaf_list, lambda lf, i: F.struct(lf["name"].alias("n"), i.alias("i"), lf["value"].alias("v"))
+    ))
+
+    def from_sorted(o: Column) -> Column:
+        firsts = F.filter(o, lambda x, i: (i == 0) | (F.get(o, i - 1)["n"] != x["n"]))
+        return F.map_from_arrays(F.transform(firsts, lambda x: x["n"]), F.transform(firsts, lambda x: x["v"]))
+
+    # A one-element transform binds the sorted array to a lambda variable, so it
+    # is sorted once rather than once per reference.
+    return F.get(F.transform(F.array(ordered), from_sorted), 0)
+
+
 def leaf_value(leaf_list: Column, name: str) -> Column:
     """Value of the first leaf with exactly this name."""
     return F.get(F.filter(leaf_list, lambda lf: lf["name"] == F.lit(name)), 0)["value"]
