@@ -317,11 +317,14 @@ def field_table(occurrences: DataFrame, numbering: DataFrame, spec: Spec = DEFAU
 
 
 def unprocessed_documents(files: DataFrame, fields: DataFrame, numbering: DataFrame,
-                          parsed: DataFrame) -> DataFrame:
-    """Files that contribute no field row, with state NO_PROCESADO."""
+                          heads: DataFrame) -> DataFrame:
+    """Files that contribute no field row, with state NO_PROCESADO.
+
+    `heads` gives one `(path, entity_id)` per parsed document.
+    """
     with_fields = fields.select("path").distinct()
     rest = files.select("path").join(with_fields, "path", "left_anti")
-    heads = parsed.select("path", "entity_id")
+    heads = heads.select("path", "entity_id")
     out = rest.join(numbering, "path", "left").join(heads, "path", "left")
     name = F.regexp_extract("path", r"[^/]*$", 0)
     return out.select(

@@ -52,7 +52,7 @@ class Reconciliation:
     """All stages of a reconciliation over a set of landed files.
 
     `files` defaults to the whole landing table; jobs for one run pass the
-    run's files. `dedupe` collapses verbatim repeated periods to one.
+    run's files. `gold_index` reuses a gold cell reduction built once (see GoldIndex).
     """
 
     def __init__(self, tables: Tables, files: DataFrame | None = None, spec: Spec = DEFAULT_SPEC,
