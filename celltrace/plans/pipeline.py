@@ -29,7 +29,7 @@ from celltrace.operators.numbering import number_by
 from celltrace.sources.dictionary import scan_dictionary
 from celltrace.sources.documents import NoDocumentsError, parsed_documents, spread
 from celltrace.sources.tables import Tables
-from celltrace.session import materialize
+from celltrace.session import SavedTables
 from celltrace.spec import DEFAULT_SPEC, Spec
 
 
@@ -45,7 +45,7 @@ class GoldIndex:
         gold = {t: tables[t] for t in spec.gold_tables}
         dictionary = scan_dictionary(tables.field_dictionary, database or spec.database, spec)
         self.plan = CellPlan.build(gold, dictionary, tables.pivot_rules, spec)
-        self.cells = materialize(gold_cells(gold, self.plan, spec), "gold_cells")
+        self.cells = SavedTables(tables.spark).save(gold_cells(gold, self.plan, spec), "gold_cells")
 
 
 class Reconciliation:
@@ -76,7 +76,7 @@ class Reconciliation:
     def shredded(self) -> DataFrame:
         """All documents shredded in one pass, written once when a checkpoint folder is set."""
         table = shred.shred_documents(self.parsed, self.tables.pivot_rules, self.spec)
-        return materialize(table, "shredded")
+        return SavedTables(table.sparkSession).save(table, "shredded")
 
     @cached_property
     def numbering(self) -> DataFrame:

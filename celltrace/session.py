@@ -1,10 +1,12 @@
-"""Spark session settings for running the jobs, and the shared checkpoint folder."""
+"""Spark session settings for running the jobs, and tables kept in the shared folder."""
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: AQE re-plans joins and splits skewed
 # partitions at run time; timestamps render in UTC.
@@ -27,42 +29,73 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cellt
     builder = builder.config("spark.driver.memory", "8g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    shared_dir(spark)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`), if set."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share: `spark.checkpoint.dir`.
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder; set a scratch one only when none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    scratch = tempfile.mkdtemp(prefix="celltrace-ckpt-")
-    spark.sparkContext.setCheckpointDir(scratch)
-    return scratch
+    A local session without one gets a scratch folder; on a cluster a missing
+    setting is an error, since no machine-local folder can take its place.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="celltrace-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def materialize(df, name: str):
-    """Write `df` once as a table in the shared checkpoint folder and read it back.
+class SavedTables:
+    """Intermediate tables of one job, written once to the shared folder and read from there.
 
-    Later branches of the plan then read the written table instead of
-    recomputing its lineage. Without a configured checkpoint folder the
-    DataFrame is returned unchanged (recomputed where used).
+    A saved table survives the loss of executors and cuts the plan. The job drops a
+    table as soon as nothing reads it any more; tables that a returned, still
+    unread result depends on go with `drop_all`, or when Python ends.
     """
-    import uuid
-
-    spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if not base:
-        return df
-    path = f"{base.rstrip('/')}/celltrace-tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+    _open: list[SavedTables] = []
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{shared_dir(spark)}/tables-{uuid.uuid4().hex}"
+        self.names: set[str] = set()
+        SavedTables._open.append(self)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        if name in self.names:
+            raise ValueError(f"table {name} is already written")
+        self.names.add(name)
+        df.write.parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self.names.remove(name)
+            self._delete(self.path(name))
+
+    def drop_all(self) -> None:
+        if self in SavedTables._open:
+            SavedTables._open.remove(self)
+            self.names.clear()
+            self._delete(self.folder)
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+
+
+@atexit.register
+def drop_saved_tables() -> None:
+    """Delete every table that jobs of this Python process have saved and not dropped yet."""
+    for tables in list(SavedTables._open):
+        try:
+            tables.drop_all()
+        except Exception as error:  # the session's JVM may have ended first
+            print(f"left behind: {tables.folder} ({type(error).__name__})")
