@@ -39,21 +39,21 @@ class ChunkNumbers:
         raw, offsets = text_bytes(column)
         spaces = np.concatenate([[0], np.cumsum(raw == 32)])
         uneven = spaces[offsets[1:]] - spaces[offsets[:-1]] != np.maximum(np.diff(words.bounds) - 1, 0)
-        at, missing = self._find(words.hashes)
+        distinct, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
+        at, missing = self._find(distinct)
         if missing.any():
             if len(self.hashes) > REMEMBERED:
                 self._clear()
                 self.forget()
                 missing[:] = True
-            new, first = np.unique(words.hashes[missing], return_index=True)
-            where = np.flatnonzero(missing)[first]
+            where = first[missing]
             self.learn([raw[a:b].tobytes().decode() for a, b in zip(words.starts[where], words.ends[where], strict=True)])
-            hashes = np.concatenate([self.hashes, new])
-            numbers = np.concatenate([self.numbers, len(self.hashes) + np.arange(len(new))])
+            hashes = np.concatenate([self.hashes, distinct[missing]])
+            numbers = np.concatenate([self.numbers, len(self.hashes) + np.arange(len(where))])
             order = np.argsort(hashes, kind="stable")
             self.hashes, self.numbers = hashes[order], numbers[order]
-            at, _ = self._find(words.hashes)
-        return self.numbers[at], words.bounds, uneven
+            at, _ = self._find(distinct)
+        return self.numbers[at][number], words.bounds, uneven
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.hashes):

@@ -45,6 +45,9 @@ class ChunkTokenizer:
         byte_of = _byte_letters()
         ranks = {bytes(byte_of[c] for c in piece): i for piece, i in model["model"]["vocab"].items() if piece not in special}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        #: Tokens that begin with a space, and so begin a chunk.
+        self.begins = np.zeros(max(*ranks.values(), *special.values(), 0) + 1, bool)
+        self.begins[[i for piece, i in ranks.items() if piece.startswith(b" ")]] = True
         self.chunks = ChunkNumbers(self._learn, self._forget)
         self._forget()
 
@@ -55,9 +58,9 @@ class ChunkTokenizer:
         self.tokens, self.starts, self.odd = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, bool)
 
     def _learn(self, chunks: list[str]) -> None:
-        new = [self.encoding.encode(" " + c, allowed_special="all") for c in chunks]
-        self.tokens = np.concatenate([self.tokens, np.array([t for ids in new for t in ids], np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in new])])
+        tokens = self.encode(" " + " ".join(chunks))
+        self.starts = np.concatenate([self.starts[:-1], len(self.tokens) + np.append(np.flatnonzero(self.begins[tokens]), len(tokens))])
+        self.tokens = np.concatenate([self.tokens, tokens])
         # Neighbouring white space forms one token, so texts that have it beside a space are not cut.
         self.odd = np.concatenate([self.odd, [c[0].isspace() or c[-1].isspace() for c in chunks]])
 
