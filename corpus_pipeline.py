@@ -22,15 +22,15 @@ from celltrace.session import SavedTables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters or without a clear language, and fills in languages that are not given."""
+    """Drops documents without id, without letters or without a clear language, and fills in languages that are not given."""
     found = identify_language(docs, docs).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.35))
-    return (docs.join(found.select("doc_id", "lang_pred"), "doc_id")
+    return (docs.join(found.select("doc_id", "lang_pred").dropDuplicates(["doc_id"]), "doc_id")
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that largely share their five-word shingles, the one with the smallest id stays."""
-    return docs.join(near_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti")
+    """Of documents that largely share their five-word shingles, the one with the smallest id stays, and one row of each id."""
+    return docs.join(near_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
