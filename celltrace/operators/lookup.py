@@ -49,7 +49,7 @@ class CellPlan:
                 lc = r.gold_column.lower()
                 if lc not in cells[r.gold_table]:
                     cells[r.gold_table].append(lc)
-        keys = [r[0] for r in rules.select("clave_pivote").distinct().limit(spec.broadcast_rows).collect()]
+        keys = [r[0] for r in rules.select("clave_pivote").distinct().collect()]
         pivots: dict[str, list[str]] = {t: [] for t in gold}
         for t in gold:
             for k in sorted(k for k in keys if k is not None):

@@ -11,22 +11,28 @@ sample, so rare members are not lost.
 from __future__ import annotations
 
 import re
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from celltrace.functions.json_text import numbers_as_written, standard_json
 from celltrace.spec import DEFAULT_SPEC, Spec
 
 LEAF_TYPE = "array<struct<name: string, value: string>>"
 
 
-def as_variant(df: DataFrame, column: str) -> Column:
-    """The column as a VARIANT: JSON text is parsed, nested values converted."""
+def as_variant(df: DataFrame, column: str, typed: bool = False) -> Column:
+    """The column as a VARIANT: JSON text is parsed, nested values converted.
+
+    Numbers in JSON text become strings as written (`7000.0` stays `7000.0`), or with
+    `typed` numbers.
+    """
     dtype = df.schema[column].dataType
     if isinstance(dtype, T.StringType):
-        return F.try_parse_json(F.col(column))
+        return F.try_parse_json((standard_json if typed else numbers_as_written)(F.col(column)))
     if isinstance(dtype, T.VariantType):
         return F.col(column)
     return F.try_parse_json(F.to_json(F.col(column)))
@@ -87,7 +93,7 @@ def leaf_value(leaf_list: Column, name: str) -> Column:
     return F.get(F.filter(leaf_list, lambda lf: lf["name"] == F.lit(name)), 0)["value"]
 
 
-def numbered_items(v: Column, spec: Spec = DEFAULT_SPEC, depth: int = 4) -> Column:
+def numbered_items(v: Column, spec: Spec = DEFAULT_SPEC, depth: int = 10) -> Column:
     """Items of a numbered-member payload as `array<struct<fila, leaves>>`.
 
     Members named fila<N> (any case) become items with their leaves; each
@@ -134,11 +140,13 @@ def _variant_schema_to_ddl(schema: str) -> str:
 
 
 def infer_json_schema(df: DataFrame, column: str) -> str | None:
-    """Schema of every value of a JSON column, merged by one distributed aggregate.
+    """Schema of every object of a JSON column, merged by one distributed aggregate.
 
-    Returns a DDL type, or None when the column has no parseable value.
+    Payloads that are no object do not count: merged with one, the schema would lose
+    every member. Returns a DDL type, or None when the column holds no object.
     """
-    v = as_variant(df, column)
+    v = as_variant(df, column, typed=True)
+    v = F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
     row = df.select(F.schema_of_variant_agg(v).alias("s")).collect()[0]
     if row.s is None or row.s in ("VOID", "VARIANT"):
         return None
@@ -146,20 +154,23 @@ def infer_json_schema(df: DataFrame, column: str) -> str | None:
 
 
 def parse_json_column(df: DataFrame, column: str, schema: str | None = None) -> DataFrame:
-    """Replace a JSON text column with its parsed nested value (schema inferred if not given)."""
+    """Replace a JSON text column with its parsed nested value (schema inferred if not given).
+
+    Payloads that do not parse or are no object become null.
+    """
     if not isinstance(df.schema[column].dataType, T.StringType):
         return df
     schema = schema or infer_json_schema(df, column)
     if schema is None:
         return df.drop(column)
-    return df.withColumn(column, F.try_variant_get(F.try_parse_json(F.col(column)), "$", schema))
+    return df.withColumn(column, F.try_variant_get(as_variant(df, column, typed=True), "$", schema))
 
 
 def _is_nested(dt: T.DataType) -> bool:
     return isinstance(dt, (T.StructType, T.ArrayType))
 
 
-def flatten_nested(df: DataFrame, max_passes: int = 50, columns: list[str] | None = None) -> DataFrame:
+def flatten_nested(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Explode arrays (outer) and lift struct members until nothing nested is left.
 
     Struct members are lifted under their leaf names; a name that clashes,
@@ -168,7 +179,7 @@ def flatten_nested(df: DataFrame, max_passes: int = 50, columns: list[str] | Non
     those columns and what they expand into are flattened.
     """
     todo = None if columns is None else set(columns)
-    for n in range(1, max_passes + 1):
+    for n in count(1):
         nested = [f for f in df.schema.fields if _is_nested(f.dataType) and (todo is None or f.name in todo)]
         if not nested:
             return df
@@ -188,7 +199,6 @@ def flatten_nested(df: DataFrame, max_passes: int = 50, columns: list[str] | Non
             else:
                 cols.append(F.col(f"`{f.name}`"))
         df = df.select(*cols)
-    return df
 
 
 def unique_columns(df: DataFrame, existing: set[str], expansion: int, protected: set[str],
@@ -307,7 +317,7 @@ def member_inventory(df: DataFrame, table: str, column: str, time_col: str = "fe
     Rows are first reduced to their distinct payload schemas (a distributed
     aggregate); only those few schema strings go through Python to list paths.
     """
-    v = as_variant(df, column)
+    v = as_variant(df, column, typed=True)
     per_schema = (
         df.select(F.schema_of_variant(v).alias("schema"), F.col(time_col).alias("t"))
         .where(F.col("schema").startswith("OBJECT<"))

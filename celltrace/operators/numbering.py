@@ -2,7 +2,9 @@
 
 Rows are range-partitioned by the key, numbered inside each partition, and
 shifted by the row counts of the partitions before them. Only the per-partition
-counts (one row per partition) are combined globally.
+counts (one row per partition) are combined globally. The numbers inside partitions
+are written once: range bounds come from a sample, and a second evaluation could
+deal the rows differently.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from celltrace.session import SavedTables
+
 
 def number_by(df: DataFrame, key: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add `out` = 1-based rank of `key` in ascending (binary) order.
@@ -23,6 +27,7 @@ def number_by(df: DataFrame, key: str, out: str, partitions: int | None = None)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(key)))
     )
+    local = SavedTables(spark).save(local, "numbered")
     counts = local.groupBy("_part").agg(F.max("_local").alias("_n"))
     # One row per partition: a global window over it is tiny.
     offsets = counts.select(

@@ -34,15 +34,20 @@ def default_run_id(tables: Tables) -> str:
     return row[0][0]
 
 
+def _run(tables: Tables, run_id: str | None) -> str:
+    """The run asked for; only an omitted one is chosen here, a blank one is an error later."""
+    return default_run_id(tables) if run_id is None else run_id
+
+
 # sources ---------------------------------------------------------------------
 def run_manifest(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return manifest.run_manifest(t.manifest, run_id or default_run_id(t))
+    return manifest.run_manifest(t.manifest, _run(t, run_id))
 
 
 def manifest_audit(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return manifest.manifest_audit(t.manifest, t.filing_files, run_id or default_run_id(t))
+    return manifest.manifest_audit(t.manifest, t.filing_files, _run(t, run_id))
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,8 +292,7 @@ def numbered_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver_payloads(t: Tables, table: str) -> list[str]:
-    rows = (t.field_dictionary.where(F.col("tabla_origen") == table).select("campo_anidado").distinct()
-            .limit(1000).collect())
+    rows = (t.field_dictionary.where(F.col("tabla_origen") == table).select("campo_anidado").distinct().collect())
     return sorted(r[0] for r in rows if r[0] is not None and r[0] in t[table].columns)
 
 
@@ -341,19 +345,19 @@ def payload_member_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_two_way(spark: SparkSession, folder: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return _jobs.export_two_way(t, run_id or default_run_id(t), out or _jobs.output_root(spark)).rows
+    return _jobs.export_two_way(t, _run(t, run_id), out or _jobs.output_root(spark)).rows
 
 
 def write_report_csv(spark: SparkSession, folder: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    run = run_id or default_run_id(t)
+    run = _run(t, run_id)
     rec, _ = _jobs.run_reconciliation(t, run)
     return _jobs.write_report_csv(two_way.reconcile_two_way(rec), run, out or _jobs.output_root(spark))
 
 
-def export_three_way(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def export_three_way(spark: SparkSession, folder: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return _jobs.export_three_way(t, run_id or default_run_id(t)).rows
+    return _jobs.export_three_way(t, _run(t, run_id), out or _jobs.output_root(spark)).rows
 
 
 def publish_field_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

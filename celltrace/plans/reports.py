@@ -187,7 +187,7 @@ def silver_gold_load_gaps(rec: Reconciliation) -> DataFrame:
 def gold_duplicate_keys(rec: Reconciliation) -> DataFrame:
     """Gold keys held by two or more rows, with how many distinct rows among them."""
     spec = rec.spec
-    rules = rec.tables.pivot_rules.select("grupo", "clave_pivote").distinct().limit(spec.broadcast_rows).collect()
+    rules = rec.tables.pivot_rules.select("grupo", "clave_pivote").distinct().collect()
     by_group: dict[str, list[str]] = {}
     for r in rules:
         by_group.setdefault(r.grupo, []).append(r.clave_pivote)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltrace.functions.json_text import numbers_as_written
 from celltrace.operators.numbering import number_by
 from celltrace.spec import DEFAULT_SPEC, Spec
 
@@ -38,7 +39,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     JSON object; empty, truncated and non-object files get a null `doc`.
     """
     text = F.regexp_replace(F.col("content"), r"^\uFEFF", "")
-    variant = F.expr("try_parse_json(_text)")
+    variant = F.try_parse_json(numbers_as_written(F.col("_text")))
     return (
         files.select("path", "modified", "length", text.alias("_text"))
         .withColumn("_v", variant)
