@@ -11,6 +11,8 @@ never adds or drops rows, and a missing row is told from a null cell.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,6 +92,24 @@ class CellPlan:
         return F.when(pivot_column.isNull(), F.lit("")).otherwise(expr)
 
 
+def row_keys(df: DataFrame, table: str, plan: CellPlan, spec: Spec, row: Column) -> DataFrame:
+    """`row` of each gold row under every key a lookup can find it by: without a pivot,
+    and once per pivot column it fills."""
+    cat = plan.catalog
+
+    def text(name: str) -> Column:
+        return F.col(f"`{cat.name(table, name)}`").cast("string")
+
+    pivots = [F.named_struct(F.lit("pcol"), F.lit(""), F.lit("pval"), F.lit(""))]
+    pivots += [F.named_struct(F.lit("pcol"), F.lit(p), F.lit("pval"), text(p)) for p in plan.pivots[table]]
+    return (
+        df.select(F.lit(table).alias("k_table"), text(spec.gold_entity).alias("k_entity"), text(spec.gold_year).alias("k_year"),
+                  text(spec.gold_declaration).alias("k_decl"), row.alias("row"), F.explode(F.array(*pivots)).alias("pv"))
+        .where(F.col("pv.pval").isNotNull())
+        .select("k_table", "k_entity", "k_year", "k_decl", F.col("pv.pcol").alias("k_pcol"), F.col("pv.pval").alias("k_pval"), "row")
+    )
+
+
 def gold_cells(gold: dict[str, DataFrame], plan: CellPlan, spec: Spec = DEFAULT_SPEC) -> DataFrame:
     """One row per (table, taxpayer, year, declaration, pivot column, pivot value).
 
@@ -98,42 +118,30 @@ def gold_cells(gold: dict[str, DataFrame], plan: CellPlan, spec: Spec = DEFAULT_
     parts = []
     cat = plan.catalog
     for t, df in gold.items():
-        def col_of(lc: str) -> Column:
-            return F.col(f"`{cat.name(t, lc)}`")
-
         def opt(name: str) -> Column:
-            return col_of(name.lower()) if cat.has(t, name) else F.lit(None).cast("string")
-
-        cells = F.array(*[render(col_of(c), cat.dtype(t, c)) for c in plan.cells[t]]) if plan.cells[t] else \
-            F.array().cast("array<string>")
-        pivots = [F.named_struct(F.lit("pcol"), F.lit(""), F.lit("pval"), F.lit(""))]
-        for p in plan.pivots[t]:
-            pivots.append(F.named_struct(F.lit("pcol"), F.lit(p), F.lit("pval"), col_of(p).cast("string")))
-        parts.append(
-            df.select(
-                F.lit(t).alias("k_table"),
-                col_of(spec.gold_entity.lower()).cast("string").alias("k_entity"),
-                col_of(spec.gold_year.lower()).cast("string").alias("k_year"),
-                col_of(spec.gold_declaration.lower()).cast("string").alias("k_decl"),
-                F.named_struct(
-                    F.lit("gold_run_id"), opt(spec.gold_run_col).cast("string"),
-                    F.lit("source_run_id"), opt(spec.source_run_col).cast("string"),
-                    F.lit("cells"), cells,
-                ).alias("row"),
-                F.explode(F.array(*pivots)).alias("pv"),
-            )
-            .where(F.col("pv.pval").isNotNull())
-            .select("k_table", "k_entity", "k_year", "k_decl", F.col("pv.pcol").alias("k_pcol"),
-                    F.col("pv.pval").alias("k_pval"), "row")
-        )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("k_table", "k_entity", "k_year", "k_decl", "k_pcol", "k_pval").agg(
+            return (F.col(f"`{cat.name(t, name)}`") if cat.has(t, name) else F.lit(None)).cast("string")
+
+        cells = F.array(*[render(F.col(f"`{cat.name(t, c)}`"), cat.dtype(t, c)) for c in plan.cells[t]])
+        parts.append(row_keys(df, t, plan, spec, F.named_struct(
+            F.lit("gold_run_id"), opt(spec.gold_run_col), F.lit("source_run_id"), opt(spec.source_run_col),
+            F.lit("cells"), cells.cast("array<string>"))))
+    return reduce(DataFrame.unionByName, parts).groupBy("k_table", "k_entity", "k_year", "k_decl", "k_pcol", "k_pval").agg(
         F.count(F.lit(1)).alias("match_count"), F.min("row").alias("pick")
     )
 
 
+def address_keys(addresses: DataFrame, plan: CellPlan, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """Add the parts of the key that each address is looked up by, as text, and its cell's place."""
+    table = F.col("gold_table")
+    return addresses.withColumns({
+        "_a_table": F.when(F.col("error_status").isNull(), table),
+        "_a_year": plan.year_key(table, F.col("year"), spec),
+        "_a_pcol": F.when(F.col("pivot_column").isNull(), F.lit("")).otherwise(F.lower(F.col("pivot_column"))),
+        "_a_pval": plan.pivot_key(table, F.col("pivot_column"), F.col("pivot_value")),
+        "_a_idx": plan.cell_index(table, F.col("gold_column")),
+    })
+
+
 def lookup_gold(addresses: DataFrame, gold: dict[str, DataFrame], plan: CellPlan,
                 spec: Spec = DEFAULT_SPEC, cells: DataFrame | None = None) -> DataFrame:
     """Add row_found, match_count, gold_value, gold_run_id, source_run_id.
@@ -143,15 +151,7 @@ def lookup_gold(addresses: DataFrame, gold: dict[str, DataFrame], plan: CellPlan
     `cells` may be a `gold_cells` table built earlier with the same plan (for
     example once for a whole stream).
     """
-    valid = F.col("error_status").isNull()
-    table = F.col("gold_table")
-    keyed = addresses.withColumns({
-        "_a_table": F.when(valid, table),
-        "_a_year": plan.year_key(table, F.col("year"), spec),
-        "_a_pcol": F.when(F.col("pivot_column").isNull(), F.lit("")).otherwise(F.lower(F.col("pivot_column"))),
-        "_a_pval": plan.pivot_key(table, F.col("pivot_column"), F.col("pivot_value")),
-        "_a_idx": plan.cell_index(table, F.col("gold_column")),
-    })
+    keyed = address_keys(addresses, plan, spec)
     cells = cells if cells is not None else gold_cells(gold, plan, spec)
     cond = (
         (F.col("_a_table") == F.col("k_table"))

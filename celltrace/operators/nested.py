@@ -11,6 +11,8 @@ sample, so rare members are not lost.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 import pandas as pd
@@ -166,6 +168,36 @@ def parse_json_column(df: DataFrame, column: str, schema: str | None = None) ->
     return df.withColumn(column, F.try_variant_get(as_variant(df, column, typed=True), "$", schema))
 
 
+def parse_numbered_column(df: DataFrame, column: str, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """Like parse_json_column, for payloads whose members fila1, fila2, ... are items of one kind.
+
+    The column becomes a struct of `items`, an array of (Fila, item), and `rest`, the
+    other members. As an array, items add rows rather than columns when flattened,
+    however many there are. Without any item, the column is parsed as usual.
+    """
+    if not isinstance(df.schema[column].dataType, T.StringType):
+        return df
+
+    def number(member: Column) -> Column:
+        return F.regexp_extract(member["key"], spec.numbered_pattern, 1)
+
+    def is_item(member: Column) -> Column:
+        return (number(member) != "") & member_map(member["value"]).isNotNull()
+
+    members = F.map_entries(member_map(as_variant(df, column, typed=True)))
+    items = F.filter(members, is_item)
+    rest = F.try_parse_json(F.to_json(F.map_from_entries(F.filter(members, lambda m: ~is_item(m)))))
+    item_schema = infer_json_schema(df.select(F.explode(F.transform(items, lambda m: m["value"])).alias("item")), "item")
+    if item_schema is None:
+        return parse_json_column(df, column)
+    parsed = [F.transform(items, lambda m: F.struct(
+        number(m).try_cast("int").alias("Fila"), F.try_variant_get(m["value"], "$", item_schema).alias("item"))).alias("items")]
+    rest_schema = infer_json_schema(df.select(rest.alias("rest")), "rest")
+    if rest_schema is not None and rest_schema != "STRUCT<>":
+        parsed.append(F.try_variant_get(rest, "$", rest_schema).alias("rest"))
+    return df.withColumn(column, F.struct(*parsed))
+
+
 def _is_nested(dt: T.DataType) -> bool:
     return isinstance(dt, (T.StructType, T.ArrayType))
 
@@ -191,7 +223,9 @@ def flatten_nested(df: DataFrame, columns: list[str] | None = None) -> DataFrame
         for f in df.schema.fields:
             if isinstance(f.dataType, T.StructType) and (todo is None or f.name in todo):
                 for sub in f.dataType.fields:
-                    name = sub.name if sub.name.lower() not in taken else f"{sub.name}_{n}"
+                    name = sub.name
+                    while name.lower() in taken:
+                        name = f"{name}_{n}"
                     taken.add(name.lower())
                     if todo is not None:
                         todo.add(name)
@@ -225,7 +259,8 @@ def unique_columns(df: DataFrame, existing: set[str], expansion: int, protected:
     return df.toDF(*names)
 
 
-def expand_payloads(df: DataFrame, payloads: list[str], keys: list[str], spec: Spec = DEFAULT_SPEC) -> DataFrame:
+def expand_payloads(df: DataFrame, payloads: list[str], keys: list[str], spec: Spec = DEFAULT_SPEC,
+                    parse: Callable[[DataFrame, str], DataFrame] = parse_json_column) -> DataFrame:
     """Parse, flatten and rename each payload column in place, after the base columns.
 
     Payloads are expanded one after another on the same rows (no self-join),
@@ -236,7 +271,7 @@ def expand_payloads(df: DataFrame, payloads: list[str], keys: list[str], spec: S
     out = df
     existing = set(base)
     for i, p in enumerate(payloads, start=1):
-        out = parse_json_column(out, p)
+        out = parse(out, p)
         if p not in out.columns:
             continue
         before = set(out.columns) - {p}
@@ -249,6 +284,27 @@ def expand_payloads(df: DataFrame, payloads: list[str], keys: list[str], spec: S
     return out.select(*base, *[c for c in out.columns if c not in base])
 
 
+def stack_tables(tables: dict[str, DataFrame], label: str = "silver_table") -> DataFrame:
+    """The rows of all tables under each other, with the table's name in `label`.
+
+    Columns are matched ignoring case and null where a table lacks them. A column
+    whose type differs between tables becomes text.
+    """
+    types: dict[str, set[str]] = {}
+    for df in tables.values():
+        for f in df.schema.fields:
+            types.setdefault(f.name.lower(), set()).add(f.dataType.simpleString())
+
+    def same_type(f: T.StructField) -> Column:
+        c = F.col(f"`{f.name}`")
+        if len(types[f.name.lower()]) == 1:
+            return c
+        return (F.to_json(c) if _is_nested(f.dataType) else c.cast("string")).alias(f.name)
+
+    parts = [df.select(F.lit(name).alias(label), *map(same_type, df.schema.fields)) for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 # Member inventory ------------------------------------------------------------
 
 def _paths_function():

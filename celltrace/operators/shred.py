@@ -196,16 +196,20 @@ def units_with_pivots(units: DataFrame, rules: DataFrame, spec: Spec = DEFAULT_S
     )
 
 
-SHREDDED_COLUMNS = (
+PERIOD_COLUMNS = (
     "path", "file_name", "entity_id", "year", "updated_at", "concept_pos", "concept_id", "description",
-    "period_pos", "declaration_id", "payment_status", "kind", "group_name", "item_pos", "entry_pos",
-    "key", "value", "origin", "pivot_key", "pivot_value",
+    "period_pos", "declaration_id", "payment_status",
 )
-OCCURRENCE_COLUMNS = tuple(c for c in SHREDDED_COLUMNS if c != "payment_status")
+OCCURRENCE_COLUMNS = (
+    *PERIOD_COLUMNS[:-1], "kind", "group_name", "item_pos", "entry_pos", "key", "value", "origin", "pivot_key",
+    "pivot_value",
+)
+#: What identifies a declaration; its operation numbers apply to all of its fields.
+DECLARATION = ("entity_id", "year", "declaration_id")
 
 
-def unit_entries(units: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
-    """One row per entry of each unit; a unit without entries keeps one row with a null key."""
+def unit_table(units: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """One row per unit, with its entries as an array of (entry_pos, key, value)."""
     kind = F.col("u_kind")
     entries = (
         F.when(kind.isin(DIRECT, ITEM),
@@ -222,56 +226,56 @@ def unit_entries(units: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
         .otherwise(F.col("u_group_name"))
     )
     return units.select(
-        *[c for c in SHREDDED_COLUMNS[:11]],
+        *PERIOD_COLUMNS,
         kind.alias("kind"),
         F.col("u_group_name").alias("group_name"),
         F.col("u_item_pos").alias("item_pos"),
         origin.alias("origin"),
         F.when(kind.isin(ITEM, PAIR, GROUP), F.col("pivot_key")).alias("pivot_key"),
         F.when(kind == ITEM, F.col("pivot_value")).alias("pivot_value"),
-        F.inline_outer(entries),
-    ).select(*SHREDDED_COLUMNS)
+        entries.alias("entries"),
+    )
 
 
 def shred_documents(docs: DataFrame, rules: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
-    """Every parsed document in one pass: a row per field entry, per entry-less unit,
-    and per document or concept without periods, so all shredded views (periods,
-    units, fields, numbering) can be read from this one table."""
+    """Every parsed document in one pass: a row per unit, and per document or concept
+    without periods, so all shredded views (periods, units, fields, numbering) can be
+    read from this one table. Entries stay nested until a view needs a row for each."""
     periods = explode_periods(docs, outer=True)
-    return unit_entries(units_with_pivots(period_units(periods, spec), rules, spec), spec)
+    return unit_table(units_with_pivots(period_units(periods, spec), rules, spec), spec)
 
 
-def field_occurrences(shredded: DataFrame) -> DataFrame:
-    """One row per field occurrence (entries with a null key are dropped)."""
-    return shredded.where(F.col("key").isNotNull() & (F.col("kind") != GROUP)).select(*OCCURRENCE_COLUMNS)
+def _field_rows(units: DataFrame) -> DataFrame:
+    """One row per entry with a key; the other columns of `units` are repeated."""
+    entries = F.filter("entries", lambda e: e["key"].isNotNull())
+    return units.where(F.col("kind") != GROUP).select(*[c for c in units.columns if c != "entries"], F.inline(entries))
 
 
-def first_row_of(shredded: DataFrame, kind: str) -> DataFrame:
-    """One row per unit of `kind` (its first entry, or its entry-less row)."""
-    e = F.col("entry_pos")
-    return shredded.where((F.col("kind") == kind) & (e.isNull() | (e == 0)))
+def field_occurrences(units: DataFrame) -> DataFrame:
+    """One row per field occurrence (entries with a null key are dropped)."""
+    return _field_rows(units).select(*OCCURRENCE_COLUMNS)
 
 
-def shredded_periods(shredded: DataFrame) -> DataFrame:
+def shredded_periods(units: DataFrame) -> DataFrame:
     """One row per period (every period has exactly one direct unit)."""
-    return first_row_of(shredded, DIRECT).where(F.col("period_pos").isNotNull()).select(*SHREDDED_COLUMNS[:11])
+    return units.where((F.col("kind") == DIRECT) & F.col("period_pos").isNotNull()).select(*PERIOD_COLUMNS)
 
 
-def operation_numbers(occurrences: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
-    """Distinct `(entity_id, year, declaration_id, operation_no)` from direct key 24006."""
+def operation_numbers(units: DataFrame, spec: Spec = DEFAULT_SPEC, within: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct `(*within, entity_id, year, declaration_id, operation_no)` from direct key 24006."""
+    numbers = F.filter("entries", lambda e: e["key"] == spec.operation_key)
     return (
-        occurrences.where((F.col("kind") == DIRECT) & (F.col("key") == spec.operation_key))
-        .select("entity_id", "year", "declaration_id", F.col("value").alias("operation_no"))
+        units.where(F.col("kind") == DIRECT)
+        .select(*within, *DECLARATION, F.explode(F.transform(numbers, lambda e: e["value"])).alias("operation_no"))
         .distinct()
     )
 
 
-def propagate_operation_no(periods: DataFrame, occurrences: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+def propagate_operation_no(periods: DataFrame, units: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
     """Operation numbers per declaration; declarations without one get a null row."""
-    ops = operation_numbers(occurrences, spec)
-    keys = ["entity_id", "year", "declaration_id"]
-    decls = periods.select(*keys).distinct()
-    missing = decls.join(ops, _null_safe(decls, ops, keys), "left_anti").withColumn(
+    ops = operation_numbers(units, spec)
+    decls = periods.select(*DECLARATION).distinct()
+    missing = decls.join(ops, _null_safe(decls, ops, DECLARATION), "left_anti").withColumn(
         "operation_no", F.lit(None).cast("string")
     )
     return ops.unionByName(missing)
@@ -295,25 +299,26 @@ def target_column(key: Column, spec: Spec = DEFAULT_SPEC) -> Column:
     return F.when(key == spec.status_key, key).otherwise(F.concat(F.lit(spec.column_prefix), key))
 
 
-def field_table(occurrences: DataFrame, numbering: DataFrame, spec: Spec = DEFAULT_SPEC,
-                keep_positions: bool = False) -> DataFrame:
+def field_table(units: DataFrame, numbering: DataFrame, spec: Spec = DEFAULT_SPEC,
+                keep_positions: bool = False, within: tuple[str, ...] = ()) -> DataFrame:
     """The long field table: occurrences with doc_no, target column and operation number.
 
     Each occurrence is repeated once per distinct operation number of its
-    declaration (null when there is none). `keep_positions` keeps `path` and the
-    concept, period, item and entry positions for reports that need them.
+    declaration (null when there is none). Numbers are joined to whole units, before
+    their entries become rows. `keep_positions` keeps `path` and the concept, period,
+    item and entry positions for reports that need them. `within` names leading columns,
+    such as a run id, that documents and operation numbers are kept apart by.
     """
-    keys = ["entity_id", "year", "declaration_id"]
-    ops = operation_numbers(occurrences, spec).withColumnsRenamed({k: f"op_{k}" for k in keys})
-    cond = None
+    keys = [*within, *DECLARATION]
+    ops = operation_numbers(units, spec, within).withColumnsRenamed({k: f"op_{k}" for k in keys})
+    cond = F.lit(True)
     for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"op_{k}"))
-        cond = c if cond is None else cond & c
-    with_ops = occurrences.join(ops, cond, "left").drop(*[f"op_{k}" for k in keys])
-    numbered = with_ops.join(numbering, "path", "left")
+        cond &= F.col(k).eqNullSafe(F.col(f"op_{k}"))
+    with_ops = units.join(ops, cond, "left").drop(*[f"op_{k}" for k in keys])
+    fields = _field_rows(with_ops.join(numbering, [*within, "path"], "left"))
     extra = ["path", "concept_pos", "period_pos", "kind", "group_name", "item_pos", "entry_pos"] if keep_positions else []
-    out = numbered.withColumn("target_column", target_column(F.col("key"), spec))
-    return out.select(*[F.col(c) for c in FIELD_TABLE_COLUMNS], *extra)
+    out = fields.withColumn("target_column", target_column(F.col("key"), spec))
+    return out.select(*within, *FIELD_TABLE_COLUMNS, *extra)
 
 
 def unprocessed_documents(files: DataFrame, fields: DataFrame, numbering: DataFrame,

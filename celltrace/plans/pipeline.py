@@ -73,27 +73,27 @@ class Reconciliation:
             raise NoDocumentsError("no landed file parses as a document")
 
     @cached_property
-    def shredded(self) -> DataFrame:
-        """All documents shredded in one pass, written once when a checkpoint folder is set."""
+    def units(self) -> DataFrame:
+        """All documents shredded in one pass and written once, with entries still nested."""
         table = shred.shred_documents(self.parsed, self.tables.pivot_rules, self.spec)
         return SavedTables(table.sparkSession).save(table, "shredded")
 
     @cached_property
     def numbering(self) -> DataFrame:
-        return number_by(self.shredded.select("path").distinct(), "path", "doc_no")
+        return number_by(self.units.select("path").distinct(), "path", "doc_no")
 
     @cached_property
     def periods(self) -> DataFrame:
-        return shred.shredded_periods(self.shredded)
+        return shred.shredded_periods(self.units)
 
     @cached_property
     def occurrences(self) -> DataFrame:
-        return shred.field_occurrences(self.shredded)
+        return shred.field_occurrences(self.units)
 
     @cached_property
     def fields(self) -> DataFrame:
         """Field table with positions kept (see shred.field_table)."""
-        return shred.field_table(self.occurrences, self.numbering, self.spec, keep_positions=True)
+        return shred.field_table(self.units, self.numbering, self.spec, keep_positions=True)
 
     @cached_property
     def field_table(self) -> DataFrame:

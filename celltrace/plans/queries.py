@@ -7,16 +7,19 @@ where a report needs a short probe (a blank run id, an empty input).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.operators import nested as _nested
 from celltrace.plans import jobs as _jobs
-from celltrace.plans import reports, shredding, two_way, values
+from celltrace.plans import gold_audit, reports, shredding, two_way, values
 from celltrace.plans import three_way as _three
 from celltrace.plans.pipeline import Reconciliation
 from celltrace.sources import documents, manifest
 from celltrace.sources.tables import Tables
+from celltrace.spec import DEFAULT_SPEC
 
 
 def _rec(spark: SparkSession, folder: str, files: DataFrame | None = None) -> Reconciliation:
@@ -107,6 +110,10 @@ def field_table(spark: SparkSession, folder: str) -> DataFrame:
     return _rec(spark, folder).field_table
 
 
+def field_table_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    return shredding.field_table_by_run(_rec(spark, folder))
+
+
 def propagate_operation_no(spark: SparkSession, folder: str) -> DataFrame:
     return shredding.propagate_operation_no(_rec(spark, folder))
 
@@ -232,6 +239,14 @@ def gold_without_document(spark: SparkSession, folder: str) -> DataFrame:
     return reports.gold_without_document(_rec(spark, folder))
 
 
+def control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_audit.control_totals(_rec(spark, folder))
+
+
+def gold_cells_without_field(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_audit.gold_cells_without_field(_rec(spark, folder))
+
+
 def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.resubmission_changes(_rec(spark, folder))
 
@@ -291,43 +306,50 @@ def numbered_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _nested.numbered_rows(Tables(spark, folder).silver_return_rows)
 
 
-def _silver_payloads(t: Tables, table: str) -> list[str]:
-    rows = (t.field_dictionary.where(F.col("tabla_origen") == table).select("campo_anidado").distinct().collect())
-    return sorted(r[0] for r in rows if r[0] is not None and r[0] in t[table].columns)
+SILVER_KEYS = ["rfcDeclarante", "numeroOperacion", "id_ejecucion"]
+
+
+def _silver_payloads(t: Tables) -> dict[str, list[str]]:
+    """The payload columns that the dictionary names, per silver table."""
+    named = t.field_dictionary.select("tabla_origen", "campo_anidado").distinct().collect()
+    return {table: sorted({c for origin, c in named if origin == table and c in df.columns}) for table, df in t.silver.items()}
+
+
+def _payload_parser(table: str):
+    return _nested.parse_numbered_column if table in DEFAULT_SPEC.numbered_tables else _nested.parse_json_column
+
+
+def _parsed_silver(t: Tables) -> dict[str, DataFrame]:
+    return {table: reduce(_payload_parser(table), columns, t[table]) for table, columns in _silver_payloads(t).items()}
 
 
 def parse_json_column(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    df = t.silver_returns
-    for c in _silver_payloads(t, "silver_returns"):
-        df = _nested.parse_json_column(df, c)
-    return df
+    """The rows of all silver tables with their payloads as typed nested values."""
+    return _nested.stack_tables(_parsed_silver(Tables(spark, folder)))
 
 
 def flatten_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all silver tables with their payloads flattened into plain columns."""
     t = Tables(spark, folder)
-    payloads = _silver_payloads(t, "silver_returns")
-    df = t.silver_returns
-    for c in payloads:
-        df = _nested.parse_json_column(df, c)
-    return _nested.flatten_nested(df, columns=payloads)
+    payloads = _silver_payloads(t)
+    return _nested.stack_tables({table: _nested.flatten_nested(df, payloads[table]) for table, df in _parsed_silver(t).items()})
 
 
 def unique_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each silver payload expanded by itself, with column names that stay unique next to its table's own."""
     t = Tables(spark, folder)
-    df = t.silver_returns
-    flat = _nested.flatten_nested(_nested.parse_json_column(df, "montos_json"), columns=["montos_json"])
-    base = [c for c in df.columns if c != "montos_json"]
-    new = [c for c in flat.columns if c not in base]
-    renamed = _nested.unique_columns(flat.select(*new), set(base), 1, {"rfcDeclarante", "numeroOperacion",
-                                                                        "id_ejecucion"})
-    return flat.toDF(*[c if c in base else renamed.columns[new.index(c)] for c in flat.columns])
+    return _nested.stack_tables({
+        f"{table}.{c}": _nested.expand_payloads(t[table].drop(*(x for x in columns if x != c)), [c], SILVER_KEYS,
+                                               parse=_payload_parser(table))
+        for table, columns in _silver_payloads(t).items() for c in columns}, "payload")
 
 
 def expand_silver_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all silver tables with every payload expanded next to the key columns."""
     t = Tables(spark, folder)
-    return _nested.expand_payloads(t.silver_returns, _silver_payloads(t, "silver_returns"),
-                                   ["rfcDeclarante", "numeroOperacion", "id_ejecucion"])
+    return _nested.stack_tables({
+        table: _nested.expand_payloads(t[table], columns, SILVER_KEYS, parse=_payload_parser(table))
+        for table, columns in _silver_payloads(t).items()})
 
 
 def payload_member_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrace.operators import shred
+from celltrace.operators.numbering import number_by
 from celltrace.plans.pipeline import Reconciliation
+from celltrace.sources.manifest import expected_files
 
 
 def with_doc_no(rec: Reconciliation, df: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def flat_group_fields(rec: Reconciliation) -> DataFrame:
 
 
 def _units(rec: Reconciliation, kind: str) -> DataFrame:
-    return with_doc_no(rec, shred.first_row_of(rec.shredded, kind))
+    return with_doc_no(rec, rec.units.where(F.col("kind") == kind).drop("entries"))
 
 
 def assign_pivot_keys(rec: Reconciliation) -> DataFrame:
@@ -76,14 +78,28 @@ def pivot_values(rec: Reconciliation) -> DataFrame:
 
 
 def propagate_operation_no(rec: Reconciliation) -> DataFrame:
-    return shred.propagate_operation_no(rec.periods, rec.occurrences, rec.spec)
+    return shred.propagate_operation_no(rec.periods, rec.units, rec.spec)
 
 
 def unprocessed_documents(rec: Reconciliation) -> DataFrame:
-    heads = rec.shredded.select("path", "entity_id").distinct()
+    heads = rec.units.select("path", "entity_id").distinct()
     return shred.unprocessed_documents(rec.files, rec.occurrences, rec.numbering, heads)
 
 
+def field_table_by_run(rec: Reconciliation) -> DataFrame:
+    """The field table of every validation run, as if its documents were the only ones.
+
+    A run's documents are the landed files its manifest rows name; they are numbered
+    from 1 within the run, and operation numbers come from the same run.
+    """
+    files = expected_files(rec.tables.manifest, rec.spec)
+    units = rec.units.join(files, "path")
+    ranked = number_by(units.select("run_id", "path").distinct().withColumn("_order", F.struct("run_id", "path")), "_order", "_rank")
+    first = ranked.groupBy("run_id").agg(F.min("_rank").alias("_first"))
+    numbering = ranked.join(first, "run_id").select("run_id", "path", (F.col("_rank") - F.col("_first") + 1).alias("doc_no"))
+    return shred.field_table(units, numbering, rec.spec, within=("run_id",))
+
+
 def repeated_periods(rec: Reconciliation) -> DataFrame:
     """Declarations listed in two or more periods of one concept of one document."""
     canonical = F.to_json(F.array_sort(F.transform(
