@@ -50,24 +50,23 @@ def variant_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def leaves(members: Column, depth: int) -> Column:
-    """`(name, value)` of every leaf under an object's members, outside arrays.
+def leaves(v: Column) -> Column:
+    """`(name, value)` of every leaf of an object, outside arrays.
 
-    Objects are followed up to `depth` levels; arrays and scalars are leaves,
-    named by their own member name. Order: depth first, in member order.
+    Objects are followed to any depth; arrays and scalars are leaves, named by
+    their own member name. Order: depth first, in member order.
     """
-    bound = F.transform(members, lambda m: F.struct(
-        m["key"].alias("k"), m["value"].alias("v"), member_map(m["value"]).alias("o")
-    ))
+    def open_objects(members: Column, _: Column) -> Column:
+        return F.flatten(F.transform(members, lambda m: F.coalesce(F.map_entries(member_map(m["value"])), F.array(m))))
 
-    def one(b: Column) -> Column:
-        own = F.array(F.struct(b["k"].alias("name"), variant_text(b["v"]).alias("value")))
-        if depth <= 1:
-            return own
-        inner = leaves(F.map_entries(b["o"]), depth - 1)
-        return F.when(b["o"].isNotNull(), inner).otherwise(own)
+    def of_object(o: Column) -> Column:
+        schema = F.schema_of_variant(o)  # names every object, so their number bounds the depth
+        objects = ((F.length(schema) - F.length(F.replace(schema, F.lit("OBJECT<"), F.lit("")))) / 7).cast("int")
+        members = F.aggregate(F.array_repeat(F.lit(0), objects - 1), F.map_entries(member_map(o)), open_objects)
+        return F.transform(members, lambda m: F.struct(m["key"].alias("name"), variant_text(m["value"]).alias("value")))
 
-    return F.flatten(F.transform(bound, one))
+    # A one-element transform binds the value, so it is parsed once rather than once per reference.
+    return F.get(F.transform(F.array(v), of_object), 0)
 
 
 def leaf_map(leaf_list: Column) -> Column:
@@ -95,7 +94,7 @@ def leaf_value(leaf_list: Column, name: str) -> Column:
     return F.get(F.filter(leaf_list, lambda lf: lf["name"] == F.lit(name)), 0)["value"]
 
 
-def numbered_items(v: Column, spec: Spec = DEFAULT_SPEC, depth: int = 10) -> Column:
+def numbered_items(v: Column, spec: Spec = DEFAULT_SPEC) -> Column:
     """Items of a numbered-member payload as `array<struct<fila, leaves>>`.
 
     Members named fila<N> (any case) become items with their leaves; each
@@ -111,7 +110,7 @@ def numbered_items(v: Column, spec: Spec = DEFAULT_SPEC, depth: int = 10) -> Col
     def one(b: Column) -> Column:
         is_item = (b["n"] != "") & b["o"].isNotNull()
         scalar = b["o"].isNull() & F.coalesce(~F.startswith(F.schema_of_variant(b["v"]), F.lit("ARRAY")), F.lit(False))
-        item = F.struct(b["n"].try_cast("int").alias("fila"), leaves(F.map_entries(b["o"]), depth).alias("leaves"))
+        item = F.struct(b["n"].try_cast("int").alias("fila"), leaves(b["v"]).alias("leaves"))
         single = F.struct(F.lit(None).cast("int").alias("fila"),
                           F.array(F.struct(b["k"].alias("name"), variant_text(b["v"]).alias("value"))).alias("leaves"))
         return F.when(is_item, item).when(scalar, single)

@@ -5,7 +5,9 @@ into an array of *units* (its direct entries, its payment status, each scalar
 attribute, each repeating-group element), units meet the pivot rules in a
 broadcast join, and one more generator emits one row per field occurrence. The
 field kinds are never unioned from separate scans, so each document is parsed
-and exploded exactly once for the whole field table.
+and exploded exactly once for the whole field table. Groups nested inside the items
+of other groups are rare: an item's inner groups are set aside as one unit, from
+which `deeper_units` takes the next level, as often as there are levels.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from celltrace.functions.values import utrim
+from celltrace.operators.nested import member_map
 from celltrace.operators.small import broadcast_small
 from celltrace.spec import DEFAULT_SPEC, Spec
 
@@ -22,6 +25,8 @@ ENTRY_TYPE = "array<struct<Clave: string, Valor: string>>"
 
 # Unit kinds.
 DIRECT, STATUS, SCALAR, GROUP, ITEM, PAIR = "direct", "status", "scalar", "group", "item", "pair"
+#: The inner groups of one item, as JSON text.
+INNER = "inner"
 
 _UNIT_FIELDS = ("kind", "group_name", "item_pos", "campos", "key", "value")
 
@@ -48,21 +53,22 @@ def _empty_units() -> Column:
     return F.array().cast(f"array<{_unit_type()}>")
 
 
-def _group_units(members: Column, prefix: Column | None, depth: int) -> Column:
+def _group_units(members: Column, prefix: Column | None = None) -> Column:
     """Units of the repeating groups among an object's members.
 
     A group is a member other than Campos whose value is an array holding at
     least one object. Each element is an item when it has a Campos array, a
-    pair when it has Clave, and is ignored otherwise. Groups inside items are
-    followed `depth - 1` levels further, named by their dotted path. Each
-    element is converted to a member map once and bound as a lambda variable,
-    so no variant is decoded twice.
+    pair when it has Clave, and is ignored otherwise. Groups inside an item are
+    named by their dotted path and come as one INNER unit. Each element is
+    converted to a member map once and bound as a lambda variable, so no
+    variant is decoded twice.
     """
-    groups = F.filter(members, lambda m: (m["key"] != "Campos") & _starts(m["value"], "ARRAY"))
-    bound = F.transform(groups, lambda m: F.struct(
+    def is_group(m: Column) -> Column:
+        return (m["key"] != "Campos") & _starts(m["value"], "ARRAY")
+
+    bound = F.transform(F.filter(members, is_group), lambda m: F.struct(
         (m["key"] if prefix is None else F.concat(prefix, F.lit("."), m["key"])).alias("name"),
-        F.transform(F.try_variant_get(m["value"], "$", "array<variant>"),
-                    lambda e: F.try_variant_get(e, "$", "map<string, variant>")).alias("objs"),
+        F.transform(F.try_variant_get(m["value"], "$", "array<variant>"), member_map).alias("objs"),
     ))
 
     def per_group(g: Column) -> Column:
@@ -79,16 +85,16 @@ def _group_units(members: Column, prefix: Column | None, depth: int) -> Column:
                 F.try_variant_get(F.try_element_at(em, F.lit("Valor")), "$", "string"),
             )
 
+        def inner(em: Column, i: Column) -> Column:
+            groups = F.filter(F.map_entries(em), is_group)
+            return F.when(F.map_contains_key(em, F.lit("Campos")) & (F.size(groups) > 0),
+                          _unit(INNER, name, i.cast("int"), value=F.to_json(F.map_from_entries(groups))))
+
         units = F.concat(
             F.array(_unit(F.lit(GROUP), name)),
             F.filter(F.transform(g["objs"], per_elem), lambda u: u["kind"].isNotNull()),
+            F.filter(F.transform(g["objs"], inner), lambda u: u.isNotNull()),
         )
-        if depth > 1:
-            nested = F.flatten(F.transform(
-                F.filter(g["objs"], lambda em: F.coalesce(F.map_contains_key(em, F.lit("Campos")), F.lit(False))),
-                lambda em: _group_units(F.map_entries(em), name, depth - 1),
-            ))
-            units = F.concat(units, F.coalesce(nested, _empty_units()))
         return F.when(F.exists(g["objs"], lambda em: em.isNotNull()), units).otherwise(_empty_units())
 
     return F.flatten(F.transform(bound, per_group))
@@ -155,12 +161,15 @@ def period_units(periods: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
         F.filter(members, keep_scalar),
         lambda m: _unit(SCALAR, key=m["key"], value=F.try_variant_get(m["value"], "$", "string")),
     )
-    groups = _group_units(members, None, spec.max_group_depth)
+    groups = _group_units(members)
     units = F.concat(direct, status, F.coalesce(scalars, F.array().cast(f"array<{_unit_type()}>")),
                      F.coalesce(groups, F.array().cast(f"array<{_unit_type()}>")))
-    return periods.select(*[c for c in periods.columns if c != "period"], F.explode(units).alias("u")).select(
-        *[c for c in periods.columns if c != "period"], *[F.col(f"u.{f}").alias(f"u_{f}") for f in _UNIT_FIELDS]
-    )
+    return _unit_rows(periods, units)
+
+
+def _unit_rows(df: DataFrame, units: Column) -> DataFrame:
+    return df.select(*PERIOD_COLUMNS, F.explode(units).alias("u")).select(
+        *PERIOD_COLUMNS, *[F.col(f"u.{f}").alias(f"u_{f}") for f in _UNIT_FIELDS])
 
 
 def pivot_rule_table(rules: DataFrame) -> DataFrame:
@@ -215,7 +224,7 @@ def unit_table(units: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
         F.when(kind.isin(DIRECT, ITEM),
                F.transform("u_campos", lambda c, j: F.struct(j.cast("int").alias("entry_pos"),
                                                             c["Clave"].alias("key"), c["Valor"].alias("value"))))
-        .when(kind.isin(STATUS, SCALAR, PAIR),
+        .when(kind.isin(STATUS, SCALAR, PAIR, INNER),
               F.array(F.struct(F.lit(None).cast("int").alias("entry_pos"), F.col("u_key").alias("key"),
                                F.col("u_value").alias("value"))))
     )
@@ -245,6 +254,18 @@ def shred_documents(docs: DataFrame, rules: DataFrame, spec: Spec = DEFAULT_SPEC
     return unit_table(units_with_pivots(period_units(periods, spec), rules, spec), spec)
 
 
+def inner_groups(units: DataFrame) -> DataFrame:
+    """The units that hold groups of the next level."""
+    return units.where(F.col("kind") == INNER)
+
+
+def deeper_units(units: DataFrame, rules: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """Units of the groups one level below those of `units`, in the same columns."""
+    members = F.map_entries(member_map(F.try_parse_json(F.get("entries", 0)["value"])))
+    found = _unit_rows(inner_groups(units), _group_units(members, F.col("group_name")))
+    return unit_table(units_with_pivots(found, rules, spec), spec)
+
+
 def _field_rows(units: DataFrame) -> DataFrame:
     """One row per entry with a key; the other columns of `units` are repeated."""
     entries = F.filter("entries", lambda e: e["key"].isNotNull())

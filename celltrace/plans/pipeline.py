@@ -10,6 +10,7 @@ reaches the driver to shape the plan.
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,9 +75,17 @@ class Reconciliation:
 
     @cached_property
     def units(self) -> DataFrame:
-        """All documents shredded in one pass and written once, with entries still nested."""
-        table = shred.shred_documents(self.parsed, self.tables.pivot_rules, self.spec)
-        return SavedTables(table.sparkSession).save(table, "shredded")
+        """All documents shredded in one pass and written once, with entries still nested.
+
+        Only documents with groups inside groups take another pass for each further level.
+        """
+        saved, rules = SavedTables(self.files.sparkSession), self.tables.pivot_rules
+        level = table = saved.save(shred.shred_documents(self.parsed, rules, self.spec), "shredded")
+        for depth in count(2):
+            if shred.inner_groups(level).isEmpty():
+                return table
+            level = saved.save(shred.deeper_units(level, rules, self.spec), f"shredded-{depth}")
+            table = table.unionByName(level)
 
     @cached_property
     def numbering(self) -> DataFrame:

@@ -58,8 +58,6 @@ class Spec:
     default_run_id: str = "MANUAL_EXEC"
     # Largest metadata table (dictionary, rules) that is broadcast.
     broadcast_rows: int = 1_000_000
-    # Deepest repeating group nested inside another group's items.
-    max_group_depth: int = 7
     # Spellings of "no value" that clean_values turns into NULL.
     null_spellings: tuple[str, ...] = ("none", "nan", "null")
     # Dictionary CSV column names and the names we give them.

@@ -8,7 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from celltrace.operators.nested import flatten_nested, numbered_rows, parse_json_column, schema_paths, unique_columns
+from celltrace.operators.nested import (
+    as_variant,
+    flatten_nested,
+    leaves,
+    numbered_rows,
+    parse_json_column,
+    schema_paths,
+    unique_columns,
+)
 from celltrace.plans.pipeline import Reconciliation
 from celltrace.sources.tables import Tables
 
@@ -74,6 +82,37 @@ def test_nested_group_is_named_by_path(spark, tmp_path):
     assert got == [("G", "1", "a", "1", "a"), ("G.H", "2", "b", None, None)]
 
 
+def test_groups_and_leaves_of_any_depth(spark, tmp_path):
+    # Made-up nesting: ten groups inside each other, and an amount under twelve objects.
+    group = {"Campos": [{"Clave": "0", "Valor": 1.50}]}
+    for level in range(1, 10):
+        group = {"Campos": [{"Clave": str(level), "Valor": level}], "H": [group, {"Clave": "p", "Valor": level}]}
+    root = tmp_path / "t"
+    root.mkdir()
+    doc = {"RFC": "N1", "Ejercicio": "2021", "Conceptos": [{"Id": "210", "Periodos": [{"IdDeclaracion": "D9", "G": [group]}]}]}
+    pq.write_table(pa.table({"path": ["/landing/declaraciones/R/N1-2021.json"],
+                             "modified": pa.array([0], pa.timestamp("us", tz="UTC")),
+                             "length": pa.array([1], pa.int64()), "content": [json.dumps(doc)]}),
+                   str(root / "filing_files.parquet"))
+    pq.write_table(pa.table({"id_concepto": pa.array([210], pa.int32()), "grupo": ["G.H.H"], "clave_pivote": ["7"]}),
+                   str(root / "pivot_rules.parquet"))
+    rows = Reconciliation(Tables(spark, str(root))).occurrences.where("kind in ('item', 'pair')").collect()
+    names = ["G" + ".H" * i for i in range(10)]
+    assert {(r.group_name, r.key, r.value) for r in rows if r.kind == "item"} == {
+        (name, str(9 - i), str(9 - i) if i < 9 else "1.5") for i, name in enumerate(names)}
+    assert sorted(r.group_name for r in rows if r.kind == "pair") == names[1:]
+    assert {r.pivot_value for r in rows if r.group_name == "G.H.H" and r.kind == "item"} == {"7"}
+
+    payload = '{"amount": 7000.0, "list": [{"x": 1}], "none": {}}'
+    for level in range(12):
+        payload = f'{{"before{level}": null, "in": {payload}}}'
+    df = spark.createDataFrame([(payload,), ("[1]",), (None,)], "p string")
+    found = [r[0] for r in df.select(leaves(as_variant(df, "p"))).collect()]
+    assert [tuple(x) for x in found[0]] == [(f"before{i}", None) for i in reversed(range(12))] + [
+        ("amount", "7000.0"), ("list", '[{"x":"1"}]')]
+    assert found[1:] == [None, None]
+
+
 def test_resubmission_changes(spark, tmp_path):
     from celltrace.plans.reports import resubmission_changes
 
