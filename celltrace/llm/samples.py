@@ -24,6 +24,16 @@ def sample_rows(rows: DataFrame, id_col: str, size: int) -> DataFrame:
     return rows.filter(share(id_col) < size / count).limit(size + size // 10)
 
 
+def sample_labels(rows: DataFrame, id_col: str, label_col: str, size: int) -> tuple[DataFrame, tuple[int, int]]:
+    """About `size` rows labelled 0 or 1, of the rarer label all up to half of that, and how many rows each label has."""
+    counts = {r[0]: r[1] for r in rows.groupBy(label_col).count().collect()}
+    population = counts.get(0, 0), counts.get(1, 0)
+    rarer = min(*population, size // 2)
+    parts = [sample_rows(rows.filter(F.col(label_col) == label), id_col, max(size - rarer, size // 2) if n > rarer else n)
+             for label, n in enumerate(population)]
+    return parts[0].union(parts[1]), population
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in slices of about `limit` bytes of text, one row at least."""
     for batch in batches:

@@ -182,6 +182,20 @@ def test_classifiers_on_held_out_rows(spark, empty):
     assert score_quality(empty, labels).count() == 0
 
 
+def test_toxicity_finds_copies_and_rare_labels(spark):
+    rows = [(i, prose(i, 40), 0) for i in range(300)]
+    rows += [(500 + i, prose(500 + i, 40) + " nitwit", 1) for i in range(4)]  # a made-up insult marks the rude rows
+    copies = [(1000 + i, rows[i][1]) for i in range(5)]
+    docs = spark.createDataFrame([*(r[:2] for r in rows), *copies, (2000, prose(2000, 40) + " nitwit")], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
+    assert [found[i].evidence[0] for i, _ in copies] == [i - 1000 for i, _ in copies]
+    few = {r.doc_id: r for r in score_toxicity(docs, labels, examples=40).collect()}
+    for scored in found, few:
+        assert set(scored[2000].evidence) < {500, 501, 502, 503}
+        assert scored[2000].score > max(scored[i].score for i, _ in copies)
+
+
 def test_network_gradient_equals_differences():
     network, draw = Network.new(3, 4), np.random.default_rng(0)
     codes, labels = draw.integers(90, 96, (5, WINDOW)).astype(np.uint8), np.array([0, 1, 2, 1, 0])
