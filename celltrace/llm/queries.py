@@ -89,7 +89,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, also with a few words changed."""
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select(
-        "doc_id", F.col("item").alias("item_id"), "changes", "end_word")
+        "doc_id", F.col("item").alias("item_id"), "changes", "end_word", "short")
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

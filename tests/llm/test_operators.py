@@ -142,7 +142,17 @@ def test_benchmark_items_with_changed_words(spark, docs):
     words = texts()[20].split()
     items = [(1, " ".join(words[5:45])), (2, " ".join([*words[5:20], "other", *words[21:45]]).upper()), (3, prose(9, 40)), (4, None), (5, "one")]
     found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item, r.changes) for r in found} == {(d, i, i - 1) for d in (20, 30, 31) for i in (1, 2)}
+    assert {(r.doc_id, r.item, r.changes) for r in found if not r.short} == {(d, i, i - 1) for d in (20, 30, 31) for i in (1, 2)}
+    assert {(r.doc_id, r.item, r.changes, r.end_word) for r in found if r.short} == {
+        (d, 5, 0, w.index("one") + 1) for d, t in texts().items() if "one" in (w := (t or "").lower().split())}
+
+
+def test_benchmark_items_in_scripts_without_spaces(spark):
+    item = "水は百度で沸騰し、零度で凍る。では、高い山の上では何度で沸騰するか。"
+    docs = spark.createDataFrame([(1, f"問題：{item}答えは次の頁。"), (2, f"問題：{item.replace('高', '低')}"), (3, "水は冷たい。")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "冷たい"), (3, "、。")], "item_id long, text string")
+    rows = find_benchmark_items(docs, items).collect()
+    assert {(r.doc_id, r.item, r.changes, r.short) for r in rows} == {(1, 1, 0, False), (2, 1, 1, False), (3, 2, 0, True)}
 
 
 def test_quality_rule_measures_equal_brute_force(docs, empty):
