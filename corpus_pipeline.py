@@ -2,7 +2,8 @@
 
 Each stage takes (spark, documents, folder) and returns documents again, the last
 one their pieces. The result of every stage is written to the shared folder and
-read from there, so a lost executor never repeats an earlier stage.
+read from there, so a lost executor never repeats an earlier stage. Documents are told
+apart by `row_key`, so different texts with the same id, or without one, all count.
 """
 
 from __future__ import annotations
@@ -21,34 +22,45 @@ from celltrace.llm.repeated_passages import remove_repeated_passages
 from celltrace.session import SavedTables
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Adds `row_key`, unique and ascending with doc_id; rows without id come last."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
+    keyed = docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row_key", F.monotonically_increasing_id())
+    return SavedTables(spark).save(keyed, "rows")  # worked out again, the rows could get other keys
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without id, without letters or without a clear language, and fills in languages that are not given."""
-    found = identify_language(docs, docs).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.35))
-    return (docs.join(found.select("doc_id", "lang_pred").dropDuplicates(["doc_id"]), "doc_id")
+    """Drops rows that repeat both id and text, and documents without letters or a clear language; fills in missing languages."""
+    docs = number_rows(spark, docs)
+    first = docs.groupBy("doc_id", F.sha2("text", 256)).agg(F.min("row_key").alias("row_key")).select("row_key")
+    found = identify_language(docs, docs, id_col="row_key").filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.35))
+    return (docs.join(found.select("row_key", "lang_pred").join(first, "row_key"), "row_key")
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that largely share their five-word shingles, the one with the smallest id stays, and one row of each id."""
-    return docs.join(near_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """Of documents that largely share their five-word shingles, the one with the smallest id stays."""
+    return docs.join(near_duplicates(docs, id_col="row_key").filter("not kept").select("row_key"), "row_key", "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of 50 words and more that an earlier document has; documents that lose every word go."""
-    cut = remove_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_words").select("doc_id", "text")
-    return (docs.drop("text").join(cut, "doc_id").withColumn("n_chars", F.char_length("text").cast("long"))
+    cut = remove_repeated_passages(docs, id_col="row_key").filter("n_removed = 0 or n_removed < n_words").select("row_key", "text")
+    return (docs.drop("text").join(cut, "row_key").withColumn("n_chars", F.char_length("text").cast("long"))
             .select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that contain an item of the benchmark table, other than short ones, which occur by chance."""
-    leaks = find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.filter("not short").select("doc_id").distinct(), "doc_id", "left_anti")
+    leaks = find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
+    return docs.join(leaks.filter("not short").select("row_key").distinct(), "row_key", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the remaining documents into sequences of 1024 tokens."""
-    return pack_documents(docs, vocabulary("byte_bpe_50k.json"), end_token=2)
+    packed = pack_documents(docs.select(F.struct("doc_id", "row_key").alias("id"), "text"), vocabulary("byte_bpe_50k.json"),
+                            end_token=2, id_col="id")
+    return packed.select("id.doc_id", *(c for c in packed.columns if c != "id"), "id.row_key")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

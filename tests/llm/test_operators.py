@@ -229,8 +229,11 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
     rows = [(i, prose(i, 100), "aa", "s", 0) for i in range(20)] + [(50, prose(3, 100), "aa", "s", 0), (51, None, None, None, None)]
+    rows += [(3, prose(60, 100), "aa", "s", 0), (None, prose(61, 100), "aa", "s", 0), (None, prose(62, 100), "aa", "s", 0)]
     spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, " ".join(prose(5, 100).split()[10:40]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {r.doc_id for r in packed} == set(range(20)) - {5}
+    assert {r.doc_id for r in packed} == {*range(20), None} - {5}
+    documents = Counter(doc_id for doc_id, _ in {(r.doc_id, r.row_key) for r in packed})
+    assert documents == Counter([*range(20), 3, None, None]) - Counter([5])
