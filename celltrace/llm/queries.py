@@ -18,8 +18,11 @@ from celltrace.llm.near_duplicates import near_duplicates
 from celltrace.llm.packing import pack_documents
 from celltrace.llm.quality import score_quality
 from celltrace.llm.quality_rules import apply_quality_rules
+from celltrace.llm.ranked_search import rank_documents
 from celltrace.llm.repeated_passages import remove_repeated_passages
+from celltrace.llm.spelling import count_words, group_spellings
 from celltrace.llm.token_counts import count_tokens
+from celltrace.llm.token_files import read_token_files, write_token_files
 from celltrace.llm.toxicity import score_toxicity
 from celltrace.llm.warc import read_archive, write_archive
 from celltrace.session import SavedTables
@@ -103,3 +106,23 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size of each document in tokens, and whether it exceeds 4096 of them."""
     return count_tokens(_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model")).withColumn(
         "over_limit", F.col("n_tokens") > 4096)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, and list size and checksum of each document as read back."""
+    tables = SavedTables(spark)
+    target = tables.path("tokens")
+    files = tables.save(write_token_files(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), 2, target), "files")
+    return read_token_files(spark, files, target).select(
+        F.col("id").alias("doc_id"), "start", F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of the documents with their usual spelling, after a letter is dropped from one word in 199."""
+    return group_spellings(count_words(_table(spark, folder, "documents"), drop_one_in=199)).select(
+        "word", "form", "root", "n", "n_near", "form_n")
