@@ -182,4 +182,53 @@ def render(c, dtype: T.DataType) -> Column:
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dtype, T.StringType):
         return c
+    if isinstance(dtype, T.DecimalType) and dtype.scale > 6:  # a plain cast may write small numbers with an exponent
+        return F.replace(F.format_number(c, dtype.scale), F.lit(","), F.lit(""))
     return c.cast(T.StringType())
+
+
+def _with(value: Column, use) -> Column:
+    """`use(value)` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def number_key(c) -> Column:
+    """A text that two numbers share exactly if their decimal values are equal; null for other text.
+
+    Sign, digits without outer zeros and power of ten are worked out on the text, so no precision is lost.
+    """
+    def parts(t: Column) -> Column:
+        mantissa = F.substring_index(F.lower(t), "e", 1)
+        exponent = F.when(F.contains(F.lower(t), F.lit("e")), F.substring_index(F.lower(t), "e", -1).try_cast(T.DecimalType(20, 0)))
+        decimals = F.when(F.contains(t, F.lit(".")), F.length(F.substring_index(mantissa, ".", -1))).otherwise(0)
+        return F.named_struct(F.lit("negative"), F.startswith(t, F.lit("-")), F.lit("power"), F.coalesce(exponent, F.lit(0)) - decimals,
+                              F.lit("digits"), F.ltrim(F.translate(mantissa, "+-.", ""), F.lit("0")))
+
+    def key(p: Column) -> Column:
+        short = F.rtrim(p["digits"], F.lit("0"))
+        power = (p["power"] + F.length(p["digits"]) - F.length(short)).cast("string")
+        return F.when(short == "", F.lit("0")).otherwise(F.concat(F.when(p["negative"], F.lit("-")).otherwise(F.lit("")), short, F.lit("e"), power))
+
+    return _with(utrim(c), lambda t: F.when(t.rlike(NUMBER_PATTERN), _with(parts(t), key)))
+
+
+def parse_value(c, dtype: T.DataType) -> Column:
+    """Text read as a value of a column's type, null where the type cannot hold exactly this value.
+
+    Numbers may be written in any of the ways that comparisons accept, true and false in any case, dates as yyyy-MM-dd,
+    timestamps with a 'T' or a space before the time. Text stays as it is.
+    """
+    c = _col(c)
+    t = utrim(c)
+    if isinstance(dtype, T.StringType):
+        return c
+    if isinstance(dtype, T.BooleanType):
+        return F.when(F.lower(t) == "true", F.lit(True)).when(F.lower(t) == "false", F.lit(False))
+    if isinstance(dtype, T.DateType):
+        return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t.try_cast(dtype))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?$"), t.try_cast(dtype))
+    if isinstance(dtype, T.NumericType):
+        value = (t.try_cast(T.DecimalType(38, 0)) if isinstance(dtype, T.IntegralType) else t).try_cast(dtype)
+        return F.when(is_number(c) & (number_key(render(value, dtype)) == number_key(c)), value)
+    return c.try_cast(dtype)

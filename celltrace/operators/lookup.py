@@ -21,6 +21,9 @@ from celltrace.functions.values import render
 from celltrace.operators.mapping import GoldCatalog, resolve_gold_address
 from celltrace.spec import DEFAULT_SPEC, Spec
 
+#: A column that tells the rows of a gold table apart. Tables that have it get it back from lookups.
+ROW_ID = "_row_id"
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -122,9 +125,10 @@ def gold_cells(gold: dict[str, DataFrame], plan: CellPlan, spec: Spec = DEFAULT_
             return (F.col(f"`{cat.name(t, name)}`") if cat.has(t, name) else F.lit(None)).cast("string")
 
         cells = F.array(*[render(F.col(f"`{cat.name(t, c)}`"), cat.dtype(t, c)) for c in plan.cells[t]])
+        row_id = [F.lit(ROW_ID), F.col(ROW_ID)] if ROW_ID in df.columns else []
         parts.append(row_keys(df, t, plan, spec, F.named_struct(
             F.lit("gold_run_id"), opt(spec.gold_run_col), F.lit("source_run_id"), opt(spec.source_run_col),
-            F.lit("cells"), cells.cast("array<string>"))))
+            F.lit("cells"), cells.cast("array<string>"), *row_id)))
     return reduce(DataFrame.unionByName, parts).groupBy("k_table", "k_entity", "k_year", "k_decl", "k_pcol", "k_pval").agg(
         F.count(F.lit(1)).alias("match_count"), F.min("row").alias("pick")
     )
@@ -170,4 +174,5 @@ def lookup_gold(addresses: DataFrame, gold: dict[str, DataFrame], plan: CellPlan
         F.try_element_at(F.col("pick.cells"), F.col("_a_idx")).alias("gold_value"),
         F.when(~additional, F.col("pick.gold_run_id")).alias("gold_run_id"),
         F.when(~additional, F.col("pick.source_run_id")).alias("source_run_id"),
+        *[F.col(f"pick.{ROW_ID}") for f in cells.schema["pick"].dataType.fieldNames() if f == ROW_ID],
     )

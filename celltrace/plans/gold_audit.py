@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 from celltrace.functions.values import as_double, render
 from celltrace.operators.lookup import address_keys, row_keys
 from celltrace.plans.pipeline import Reconciliation
-from celltrace.plans.shredding import latest_document_version
+from celltrace.plans.shredding import latest_versions
 
 #: Columns of gold rows that describe the row and hold no submitted value.
 ROW_COLUMNS = ("grupo", "fecha_carga")
 
 
-def _value_columns(rec: Reconciliation, table: str) -> list[T.StructField]:
+def value_columns(rec: Reconciliation, table: str) -> list[T.StructField]:
     spec = rec.spec
     described = {c.lower() for c in (spec.gold_entity, spec.gold_year, spec.gold_declaration, spec.gold_run_col,
                                      spec.source_run_col, *ROW_COLUMNS)}
@@ -34,8 +34,7 @@ def control_totals(rec: Reconciliation) -> DataFrame:
     Only the latest version of each document counts, and a field counts once however
     often its period is repeated. Gold rows all count, so a double load shows.
     """
-    latest = Reconciliation(rec.tables, rec.tables.filing_files.join(
-        latest_document_version(rec).select("path"), "path", "left_semi"), rec.spec, rec.database)
+    latest = latest_versions(rec)
     paths, parts = {}, []
     for table, df in rec.gold.items():
         numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.IntegralType, T.DecimalType))
@@ -87,7 +86,7 @@ def gold_cells_without_field(rec: Reconciliation) -> DataFrame:
     rows = []
     for table, df in rec.gold.items():
         group = F.col("grupo") if "grupo" in (c.lower() for c in df.columns) else F.lit(None)
-        cells = F.filter(F.array(*(cell(table, f) for f in _value_columns(rec, table))), lambda c: c["gold_value"].isNotNull())
+        cells = F.filter(F.array(*(cell(table, f) for f in value_columns(rec, table))), lambda c: c["gold_value"].isNotNull())
         rows.append(row_keys(df, table, plan, spec, F.named_struct(
             F.lit("grupo"), group.cast("string"), F.lit("cells"), cells)))
     whole = (reduce(DataFrame.union, rows).join(accounted, keys, "left")

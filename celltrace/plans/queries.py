@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from celltrace.operators import nested as _nested
 from celltrace.plans import jobs as _jobs
-from celltrace.plans import gold_audit, reports, shredding, two_way, values
+from celltrace.plans import gold_audit, gold_repair, mapping_suggestions, reports, shredding, two_way, values
 from celltrace.plans import three_way as _three
 from celltrace.plans.pipeline import Reconciliation
 from celltrace.sources import documents, manifest
@@ -192,10 +192,7 @@ def reconcile_two_way_deduped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    latest = shredding.latest_document_version(Reconciliation(t)).select("path")
-    files = t.filing_files.join(latest, "path", "left_semi")
-    return two_way.reconcile_two_way(Reconciliation(t, files))
+    return two_way.reconcile_two_way(shredding.latest_versions(_rec(spark, folder)))
 
 
 def document_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,6 +244,10 @@ def gold_cells_without_field(spark: SparkSession, folder: str) -> DataFrame:
     return gold_audit.gold_cells_without_field(_rec(spark, folder))
 
 
+def suggest_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    return mapping_suggestions.suggest_mappings(_rec(spark, folder))
+
+
 def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.resubmission_changes(_rec(spark, folder))
 
@@ -388,3 +389,7 @@ def publish_field_table(spark: SparkSession, folder: str, out: str | None = None
 
 def merge_verdict_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return _jobs.merge_verdict_history(Tables(spark, folder), (out or _jobs.output_root(spark)) + "/history")
+
+
+def repair_gold_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return gold_repair.repair_gold_tables(Tables(spark, folder), out or _jobs.output_root(spark) + "/gold")

@@ -6,10 +6,12 @@ partial aggregation; none collects a group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltrace.functions.values import add_verdict, clean_value, is_number, utrim, value_parts
+from celltrace.functions.values import add_verdict, clean_value, is_number, render, utrim, value_parts
 from celltrace.operators.shred import concept_as_int
 from celltrace.operators.small import broadcast_small
 from celltrace.plans import two_way as TW
@@ -185,51 +187,45 @@ def silver_gold_load_gaps(rec: Reconciliation) -> DataFrame:
 
 
 def gold_duplicate_keys(rec: Reconciliation) -> DataFrame:
-    """Gold keys held by two or more rows, with how many distinct rows among them."""
+    """Gold keys held by two or more rows, with how many distinct rows among them.
+
+    A row of a repeating group is looked up by the pivot key of the field's concept, which the row does not carry, so it
+    counts once under every pivot key that any concept has for its group.
+    """
     spec = rec.spec
-    rules = rec.tables.pivot_rules.select("grupo", "clave_pivote").distinct().collect()
-    by_group: dict[str, list[str]] = {}
-    for r in rules:
-        by_group.setdefault(r.grupo, []).append(r.clave_pivote)
+    keys = ["gold_table", "entity_id", "year", "declaration_id", "grupo", "pivot_column", "pivot_value"]
     parts = []
     for t in spec.gold_tables:
         df = rec.tables[t]
-        cols = {c.lower(): c for c in df.columns}
-        if t == "gold_return_lines" and "grupo" in cols:
-            expr = F.lit(None).cast("string")
-            for g, keys in by_group.items():
-                present = [cols[f"{spec.column_prefix}{k}".lower()] for k in sorted(set(keys))
-                           if f"{spec.column_prefix}{k}".lower() in cols]
-                if not present:
-                    continue
-                texts = [F.col(f"`{c}`").cast("string") for c in present]
-                filled = sum((F.when(x.isNotNull(), 1).otherwise(0) for x in texts), F.lit(0))
-                one = F.coalesce(*texts) if len(texts) > 1 else texts[0]
-                expr = F.when(F.col("grupo") == g, F.when(filled <= 1, one)).otherwise(expr)
-            grupo, pivot = F.col("grupo").cast("string"), expr
-        else:
-            grupo, pivot = F.lit(None).cast("string"), F.lit(None).cast("string")
+        group = F.col("grupo") if t in spec.gold_group_tables else F.lit(None).cast("string")
+        row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
         keyed = df.select(
             F.lit(t).alias("gold_table"), F.col(spec.gold_entity).cast("string").alias("entity_id"),
             F.col(spec.gold_year).cast("string").alias("year"),
             F.col(spec.gold_declaration).cast("string").alias("declaration_id"),
-            grupo.alias("grupo"), pivot.alias("pivot_value"),
-            F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"),
-        )
-        keys = ["gold_table", "entity_id", "year", "declaration_id", "grupo", "pivot_value"]
-        dup = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
-        cond = None
-        for k in keys:
-            c = keyed[k].eqNullSafe(dup[k])
-            cond = c if cond is None else cond & c
-        detail = keyed.join(dup, cond, "left_semi").groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.to_json("_row")).alias("distinct_rows")
+            group.alias("grupo"), F.inline(_group_pivots(rec, t, group)), F.xxhash64(F.to_json(row)).alias("_row"),
         )
-        parts.append(detail)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(keyed)
+    # Equal rows are merged before the shuffle.
+    equal = reduce(DataFrame.unionByName, parts).groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_n"))
+    return equal.groupBy(*keys).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).where("rows >= 2")
+
+
+def _group_pivots(rec: Reconciliation, table: str, group: Column) -> Column:
+    """The (pivot_column, pivot_value) pairs of a gold row: one per pivot key of its group, else one of nulls."""
+    pivots: dict[str, list[Column]] = {}
+    if table in rec.spec.gold_group_tables:
+        rules = rec.tables.pivot_rules.select("grupo", F.col("clave_pivote").cast("string")).distinct().orderBy("grupo", "clave_pivote")
+        for name, key in rules.collect():
+            column = f"{rec.spec.column_prefix}{key}"
+            text = (render(F.col(f"`{column}`"), rec.catalog.dtype(table, column)) if rec.catalog.has(table, column)
+                    else F.lit(None).cast("string"))
+            pivots.setdefault(name, []).append(F.struct(F.lit(column).alias("pivot_column"), text.alias("pivot_value")))
+    none = F.lit(None).cast("string")
+    pairs = F.array(F.struct(none.alias("pivot_column"), none.alias("pivot_value")))
+    for name, found in pivots.items():
+        pairs = F.when(group == name, F.array(*found)).otherwise(pairs)
+    return pairs
 
 
 # Reference SQL (DuckDB, tables as views).

@@ -141,6 +141,12 @@ def latest_document_version(rec: Reconciliation) -> DataFrame:
     )
 
 
+def latest_versions(rec: Reconciliation) -> Reconciliation:
+    """The same reconciliation over only the latest version of each taxpayer-year document."""
+    files = rec.tables.filing_files.join(latest_document_version(rec).select("path"), "path", "left_semi")
+    return Reconciliation(rec.tables, files, rec.spec, rec.database)
+
+
 # Reference SQL (DuckDB, tables as views). Documents are parsed with DuckDB's own
 # JSON functions, so these check the shredding independently.
 _DOCS_SQL = """

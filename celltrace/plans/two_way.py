@@ -26,9 +26,12 @@ def json_path(spec: Spec = DEFAULT_SPEC) -> Column:
     return F.concat(F.col("concept_id"), F.lit("."), F.col("key"))
 
 
-def verdicts(lookups: DataFrame, spec: Spec = DEFAULT_SPEC, exact: bool = False, ordered: bool = False) -> DataFrame:
+def verdicts(lookups: DataFrame, spec: Spec = DEFAULT_SPEC, exact: bool = False, ordered: bool = False,
+             keep: tuple[str, ...] = ()) -> DataFrame:
     """Two-way rows for found gold rows: first verdict, then the verdict on rendered text.
 
+    `keep` names further columns of `lookups` for reports that need them.
+
     With `ordered`, rows are sorted (document number, gold table, JSON path)
     before the verdicts are computed, so the sort's sampling pass does not
     evaluate the verdict rules a second time.
@@ -58,6 +61,7 @@ def verdicts(lookups: DataFrame, spec: Spec = DEFAULT_SPEC, exact: bool = False,
         "match_count",
         "gold_table",
         "path",
+        *keep,
     )
 
 

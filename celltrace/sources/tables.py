@@ -21,15 +21,24 @@ TABLE_NAMES = (
 
 
 class Tables:
-    """Parquet tables `<folder>/<name>.parquet`, read lazily and once each."""
+    """Input tables by name: the DataFrames given, and Parquet tables `<folder>/<name>.parquet` for the rest.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Files are read lazily and once each.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, given: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self._cache: dict[str, DataFrame] = {}
+        self.folder = folder and folder.rstrip("/")
+        self._cache: dict[str, DataFrame] = dict(given or {})
+
+    def replace(self, given: dict[str, DataFrame]) -> Tables:
+        """The same tables with some replaced by DataFrames."""
+        return Tables(self.spark, self.folder, self._cache | given)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
+            if self.folder is None:
+                raise KeyError(f"no table {name} was given")
             self._cache[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._cache[name]
 

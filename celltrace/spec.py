@@ -15,6 +15,8 @@ class Spec:
     database: str = "anual_oro"
     # Gold tables the dictionary may address.
     gold_tables: tuple[str, ...] = ("gold_returns", "gold_return_lines", "gold_adjustments")
+    # Gold tables whose rows are items of repeating groups, named in the column grupo.
+    gold_group_tables: tuple[str, ...] = ("gold_return_lines",)
     # Gold key columns (taxpayer, year, declaration) and load-id columns.
     gold_entity: str = "RFC"
     gold_year: str = "Ejercicio"
