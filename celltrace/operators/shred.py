@@ -321,17 +321,19 @@ def target_column(key: Column, spec: Spec = DEFAULT_SPEC) -> Column:
 
 
 def field_table(units: DataFrame, numbering: DataFrame, spec: Spec = DEFAULT_SPEC,
-                keep_positions: bool = False, within: tuple[str, ...] = ()) -> DataFrame:
+                keep_positions: bool = False, within: tuple[str, ...] = (), operations: DataFrame | None = None) -> DataFrame:
     """The long field table: occurrences with doc_no, target column and operation number.
 
     Each occurrence is repeated once per distinct operation number of its
     declaration (null when there is none). Numbers are joined to whole units, before
     their entries become rows. `keep_positions` keeps `path` and the concept, period,
     item and entry positions for reports that need them. `within` names leading columns,
-    such as a run id, that documents and operation numbers are kept apart by.
+    such as a run id, that documents and operation numbers are kept apart by. `operations`
+    replaces the operation numbers of these documents by those of a larger set.
     """
     keys = [*within, *DECLARATION]
-    ops = operation_numbers(units, spec, within).withColumnsRenamed({k: f"op_{k}" for k in keys})
+    ops = operations if operations is not None else operation_numbers(units, spec, within)
+    ops = ops.withColumnsRenamed({k: f"op_{k}" for k in keys})
     cond = F.lit(True)
     for k in keys:
         cond &= F.col(k).eqNullSafe(F.col(f"op_{k}"))

@@ -54,15 +54,18 @@ class Reconciliation:
 
     `files` defaults to the whole landing table; jobs for one run pass the
     run's files. `gold_index` reuses a gold cell reduction built once (see GoldIndex).
+    `operations` gives the declarations' operation numbers if other files have some too.
     """
 
     def __init__(self, tables: Tables, files: DataFrame | None = None, spec: Spec = DEFAULT_SPEC,
-                 database: str | None = None, gold_index: "GoldIndex | None" = None):
+                 database: str | None = None, gold_index: "GoldIndex | None" = None,
+                 operations: DataFrame | None = None):
         self.tables = tables
         self.spec = spec
         self.database = database or spec.database
         self.files = spread(files if files is not None else tables.filing_files)
         self.gold_index = gold_index
+        self.operations = operations
 
     # documents ------------------------------------------------------------
     @cached_property
@@ -102,7 +105,7 @@ class Reconciliation:
     @cached_property
     def fields(self) -> DataFrame:
         """Field table with positions kept (see shred.field_table)."""
-        return shred.field_table(self.units, self.numbering, self.spec, keep_positions=True)
+        return shred.field_table(self.units, self.numbering, self.spec, keep_positions=True, operations=self.operations)
 
     @cached_property
     def field_table(self) -> DataFrame:

@@ -75,8 +75,8 @@ def reconcile_two_way(rec: Reconciliation, exact: bool = False) -> DataFrame:
     return verdicts(rec.lookups, rec.spec, exact, ordered=True).select(*TWO_WAY_COLUMNS)
 
 
-def missing_in_gold(rec: Reconciliation) -> DataFrame:
-    """Mapped fields with a valid address whose gold row does not exist."""
+def missing_in_gold(rec: Reconciliation, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Mapped fields with a valid address whose gold row does not exist; `keep` as in `verdicts`."""
     spec = rec.spec
     missing = rec.lookups.where(F.col("error_status").isNull() & ~F.col("row_found"))
     kind = mapping_kind_label("mapping_kind", spec)
@@ -86,7 +86,7 @@ def missing_in_gold(rec: Reconciliation) -> DataFrame:
         "pivot_value", json_path(spec).alias("json_path"), "gold_path", F.col("value").alias("json_value"),
         F.lit("").alias("gold_value"), F.lit(NO_ENCONTRADO).alias("lookup_state"),
         F.lit(NO_ENCONTRADO).alias("state"), kind.alias("mapping_kind"), ids.alias("gold_run_id"),
-        ids.alias("source_run_id"), F.lit(0).cast("bigint").alias("match_count"),
+        ids.alias("source_run_id"), F.lit(0).cast("bigint").alias("match_count"), *keep,
     )
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +51,9 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+_made: ContextVar[list[SavedTables] | None] = ContextVar("made", default=None)
+
+
 class SavedTables:
     """Intermediate tables of one job, written once to the shared folder and read from there.
 
@@ -63,6 +69,8 @@ class SavedTables:
         self.folder = f"{shared_dir(spark)}/tables-{uuid.uuid4().hex}"
         self.names: set[str] = set()
         SavedTables._open.append(self)
+        if (made := _made.get()) is not None:
+            made.append(self)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -91,6 +99,17 @@ class SavedTables:
         target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
 
 
+@contextmanager
+def note_saved_tables() -> Iterator[list[SavedTables]]:
+    """A list of the `SavedTables` that are made within, for a job that drops them once its own result is written."""
+    made: list[SavedTables] = []
+    before = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(before)
+
+
 @atexit.register
 def drop_saved_tables() -> None:
     """Delete every table that jobs of this Python process have saved and not dropped yet."""
