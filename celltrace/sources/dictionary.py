@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltrace.functions.csv_text import read_csv
 from celltrace.spec import DEFAULT_SPEC, Spec
 
 
 def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed dictionary CSV with every column as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read a headed dictionary CSV with every column as text, null, empty text and the word NULL kept apart."""
+    return read_csv(spark, path)
 
 
 def scan_dictionary(dictionary: DataFrame, database: str | None = None, spec: Spec = DEFAULT_SPEC) -> DataFrame:

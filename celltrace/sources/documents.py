@@ -8,11 +8,16 @@ are discovered per row, with no schema inference pass over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from celltrace.functions.json_text import numbers_as_written
 from celltrace.operators.numbering import number_by
+from celltrace.session import SavedTables
 from celltrace.spec import DEFAULT_SPEC, Spec
 
 # The document as read: header, concepts, and periods as member maps.
@@ -27,6 +32,49 @@ class NoDocumentsError(RuntimeError):
     """No landed file parses as a document."""
 
 
+def read_document_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files below a folder as rows of a landing table, read at once (`spark.read`) or as they arrive (`spark.readStream`).
+
+    `path` begins at the folder. Bytes that are not UTF-8 become replacement characters. Spark's file
+    sources skip files without content; `empty_files` finds those.
+    """
+    files = (reader.schema("path string, modificationTime timestamp, length long, content binary").format("binaryFile")
+             .option("recursiveFileLookup", "true").load(folder))
+    jvm = files.sparkSession._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    files_of = root.getFileSystem(files.sparkSession._jsparkSession.sessionState().newHadoopConf())
+    prefix = files_of.makeQualified(root).toString()
+    return files.select(
+        F.expr(f"substring(path, {len(prefix) + 1})").alias("path"), F.col("modificationTime").alias("modified"), "length",
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files without content below a folder, in the columns of `read_document_files`. Each folder is listed by one task."""
+    from pyarrow.fs import FileSelector, FileSystem, FileType
+
+    root = FileSystem.from_uri(folder)[1]
+
+    def children(batches):
+        files = FileSystem.from_uri(folder)[0]
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                found = [f for f in files.get_file_info(FileSelector(path)) if f.type == FileType.Directory or f.size == 0]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f.path for f in found], pa.string()), pa.array([f.mtime for f in found], pa.timestamp("us", "UTC")),
+                     pa.array([f.type == FileType.Directory for f in found], pa.bool_())], names=["path", "modified", "folder"])
+
+    saved, parts = SavedTables(spark), []
+    level = spark.createDataFrame([(root,)], "path string")
+    while not level.isEmpty():
+        listed = saved.save(level.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(
+            children, "path string, modified timestamp, folder boolean"), f"level-{len(parts)}")
+        parts.append(listed.where("not folder"))
+        level = listed.where("folder").select("path")
+    return reduce(DataFrame.union, parts).select(
+        F.expr(f"substring(path, {len(root) + 1})").alias("path"), "modified", F.lit(0).cast("long").alias("length"), F.lit("").alias("content"))
+
+
 def file_name_of(path) -> F.Column:
     """Last segment of a path."""
     return F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"[^/]*$", 0)

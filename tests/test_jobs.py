@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from celltrace.functions.csv_text import read_csv
 from celltrace.functions.json_text import numbers_as_written, standard_json
 from celltrace.operators.nested import numbered_rows, parse_json_column
 from celltrace.operators.numbering import number_by
@@ -21,7 +22,7 @@ def test_two_way_export_delivers_every_report(spark, tmp_path):
     rows = [tuple(r) for r in q.export_two_way(spark, folder("sf0.001"), out=str(tmp_path)).collect()]
     names = sorted(os.listdir(tmp_path))
     assert {n.split("_")[0] for n in names if not n.endswith(".csv")} == {"audit", "unprocessed", "unmapped", "missing", "errors"}
-    report = jobs.read_report_csv(spark, str(tmp_path / next(n for n in names if n.endswith(".csv")))).collect()
+    report = read_csv(spark, str(tmp_path / next(n for n in names if n.endswith(".csv")))).collect()
     assert [(r[0], r[9] or "") for r in report] == [(str(r[0]), r[9] or "") for r in rows] and rows
     assert [r[0] for r in rows] == sorted(r[0] for r in rows)
 

@@ -96,12 +96,13 @@ def test_run_summary_and_scorecard(spark, tables_dir):
 
 
 def test_csv_report_round_trip(spark, tables_dir, tmp_path):
-    from celltrace.plans.jobs import read_report_csv, write_report_csv
+    from celltrace.functions.csv_text import read_csv
+    from celltrace.plans.jobs import write_report_csv
     rows = q.reconcile_two_way(spark, tables_dir)
     out = write_report_csv(rows, "R1", str(tmp_path)).collect()[0]
     files = [p.name for p in tmp_path.iterdir()]
     assert files == [out.file_name] and out.file_name.startswith("R1_")
-    back = read_report_csv(spark, str(tmp_path / out.file_name)).collect()
+    back = read_csv(spark, str(tmp_path / out.file_name)).collect()
     # Nulls and empty texts both read back as empty.
     want = [tuple("" if v is None else str(v) for v in r) for r in rows.collect()]
     assert [tuple("" if v is None else v for v in r) for r in back] == want
