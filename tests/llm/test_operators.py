@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import re
@@ -22,6 +23,7 @@ from celltrace.llm.repeated_passages import remove_repeated_passages
 from celltrace.llm.token_counts import PieceCounter, count_tokens
 from celltrace.llm.toxicity import score_toxicity
 from celltrace.llm.warc import read_archive, write_archive
+from celltrace.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, id int, bands string, grp string, n string"
@@ -228,12 +230,19 @@ def test_network_gradient_equals_differences():
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
+    before = saved_tables(spark)
     rows = [(i, prose(i, 100), "aa", "s", 0) for i in range(20)] + [(50, prose(3, 100), "aa", "s", 0), (51, None, None, None, None)]
     rows += [(3, prose(60, 100), "aa", "s", 0), (None, prose(61, 100), "aa", "s", 0), (None, prose(62, 100), "aa", "s", 0)]
-    spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
-        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string, n_chars long").selectExpr(
+        "*", "lang as lang_pred", "1 as id", "2 as score").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, " ".join(prose(5, 100).split()[10:40]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {*range(20), None} - {5}
     documents = Counter(doc_id for doc_id, _ in {(r.doc_id, r.row_key) for r in packed})
     assert documents == Counter([*range(20), 3, None, None]) - Counter([5])
+    assert {os.path.basename(path) for path in saved_tables(spark) - before} == {"packing"}
+
+
+def saved_tables(spark) -> set[str]:
+    """The tables that jobs have left in the shared folder."""
+    return set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/tables-*/*"))
