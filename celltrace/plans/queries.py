@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltrace.operators import group_items as _items
 from celltrace.operators import nested as _nested
+from celltrace.operators import shred as _shred
 from celltrace.plans import jobs as _jobs
 from celltrace.plans import gold_audit, gold_repair, mapping_suggestions, reports, shredding, two_way, values
 from celltrace.plans import three_way as _three
@@ -114,6 +116,13 @@ def field_table_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return shredding.field_table_by_run(_rec(spark, folder))
 
 
+def nested_group_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries of repeating groups at any depth, in all drafts and corrections."""
+    t = Tables(spark, folder)
+    docs = documents.parsed_documents(documents.spread(t.filing_versions))
+    return _items.nested_group_items(_shred.explode_periods(docs), t.pivot_rules)
+
+
 def propagate_operation_no(spark: SparkSession, folder: str) -> DataFrame:
     return shredding.propagate_operation_no(_rec(spark, folder))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The tables a reconciliation reads.
 TABLE_NAMES = (
     "filing_files",
+    "filing_versions",
     "manifest",
     "field_dictionary",
     "pivot_rules",
