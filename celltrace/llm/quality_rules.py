@@ -1,9 +1,11 @@
 """Quality rules whose limits follow the data.
 
-Each text is measured with column expressions. Quantile sketches of the measures
+Each text is measured with column expressions: which share of it is symbols,
+capitals, repeated words and repeated lines. A share of a short text says little, so
+each comes with the range that chance leaves it. Quantile sketches of the upper ends
 are kept per language and source and merged upwards, so that a source with few
 texts uses its language's limits, and a rare language those of all texts. A text is
-dropped if a measure lies far outside the middle half of its group.
+dropped if even the lower end of a share is far above what its group has.
 """
 
 from __future__ import annotations
@@ -17,15 +19,23 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-#: Shares that are high in bad texts, and how far above the upper quartile a text may always be.
+#: Shares that are high in bad texts: the part and the whole of each.
 MEASURES = {
-    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.05),
-    "capital_share": ("try_divide(n_capitals, word_chars)", 0.15),
-    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.15),
-    "duplicate_line_share": ("try_divide(n_dup_lines, n_lines)", 0.2),
+    "symbol_share": ("n_symbols", "word_chars"),
+    "capital_share": ("n_capitals", "word_chars"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+    "duplicate_line_share": ("n_dup_lines", "n_lines"),
 }
 
 
+def _share(measure: str, deviations: float) -> Column:
+    """Wilson bound of a share: the value that lies so many standard deviations of chance above (or below) it."""
+    part, whole = (F.col(c).cast("double") for c in MEASURES[measure])
+    z = deviations * deviations
+    chance = F.sqrt(part * (whole - part) / F.greatest(whole, F.lit(1.0)) + z / 4)
+    return (part + z / 2 + deviations * chance) / (whole + z)
+
+
 def _without(text: Column, letters: str) -> Column:
     return F.char_length(F.translate(text, letters, ""))
 
@@ -62,10 +72,10 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_at")
 
 
-def _limits(measured: DataFrame, least_texts: int, spread: float) -> DataFrame:
+def _limits(measured: DataFrame, least_texts: int, quantile: float, times: float, deviations: float) -> DataFrame:
     """The highest accepted value of each measure per language and source."""
     sketched = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(_share(m, deviations)).alias(m) for m in MEASURES))
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
     by_language = sketched.groupBy("lang").agg(*merged)
     overall = by_language.agg(*merged)
@@ -79,8 +89,8 @@ def _limits(measured: DataFrame, least_texts: int, spread: float) -> DataFrame:
     def limit(measure: str) -> Column:
         sketch = (F.when(F.col("n") >= least_texts, F.col(measure)).when(F.col("l_n") >= least_texts, F.col(f"l_{measure}"))
                   .otherwise(F.col(f"o_{measure}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + spread * (high - low) + MEASURES[measure][1]
+        usual = F.kll_sketch_get_quantile_double(sketch, F.lit(quantile))
+        return times * usual / (1 - usual + times * usual)  # `times` the odds, so a limit stays below 1
 
     return levels.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
                          *(limit(m).alias(f"max_{m}") for m in MEASURES))
@@ -88,25 +98,26 @@ def _limits(measured: DataFrame, least_texts: int, spread: float) -> DataFrame:
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                         source_col: str = "source", least_words: int = 50, most_repeated_percent: int = 50,
-                        least_texts: int = 100, spread: float = 3.0) -> DataFrame:
+                        least_texts: int = 100, quantile: float = 0.75, times: float = 4.0,
+                        deviations: float = 2.0) -> DataFrame:
     """Per row of `docs`: id, lang, source, the counts, the measures with their limits, base_failed and kept.
 
     Texts with fewer than `least_words` words, or with more than `most_repeated_percent` percent of them in repeated
-    three-word windows, fail outright and do not shape the limits. Of the others, those stay whose measures are all
-    within upper quartile + `spread` * quartile distance of their group, plus a small allowance. A group of fewer
-    than `least_texts` texts uses the limits of its language, then of all texts. Null languages and sources are groups
+    three-word windows, fail outright and do not shape the limits. The limit of a measure is `times` the odds of the
+    `quantile` of its group, which holds as long as fewer than a quarter of the group are bad. Shares are taken
+    `deviations` standard deviations of chance higher for the limits, and lower for the verdict. A group of fewer than
+    `least_texts` texts uses the limits of its language, then of all texts. Null languages and sources are groups
     of their own; null texts count as empty and fail; repeated rows are judged each.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"),
                        F.col(text_col).cast("string").alias("text"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     measured = measure_texts(rows).withColumn("base_failed", failed)
-    measured = SavedTables(docs.sparkSession).save(measured.withColumns(
-        {m: F.when(~F.col("base_failed"), F.expr(share).cast("double")) for m, (share, _) in MEASURES.items()}), "measured")
-    limits = _limits(measured.filter("not base_failed"), least_texts, spread)
+    measured = SavedTables(docs.sparkSession).save(measured, "measured")
+    limits = _limits(measured.filter("not base_failed"), least_texts, quantile, times, deviations)
     within = F.lit(True)
     for m in MEASURES:
-        within &= F.col(m) <= F.col(f"max_{m}")
+        within &= _share(m, -deviations) <= F.col(f"max_{m}")
     judged = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     return (judged.drop("_lang", "_source").withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False)))
             .withColumnsRenamed({"id": id_col, "lang": lang_col, "source": source_col}))

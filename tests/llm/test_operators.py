@@ -164,12 +164,30 @@ def test_quality_rule_measures_equal_brute_force(docs, empty):
         windows = list(zip(w, w[1:], w[2:]))
         seen = Counter(windows)
         repeated = {i + k for i, x in enumerate(windows) if seen[x] > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if WORD.search(line)]
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(w), sum(map(len, w)), len(repeated))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
         assert r.base_failed == (len(w) < 50 or 2 * len(repeated) > len(w))
         assert r.kept <= (not r.base_failed)
     assert apply_quality_rules(empty).count() == 0
 
 
+def test_quality_limits_follow_the_group(spark):
+    """The same ten texts with some symbols are outliers among plain texts, but not where most texts have such symbols."""
+    rows = []
+    for source in "plain", "code":
+        for i in range(150):
+            marked = prose(i, 100).split()
+            step = 2 if i < 10 else 3 if source == "code" else 1000
+            marked[::step] = ["#" + w for w in marked[::step]]
+            rows.append((len(rows), " ".join(marked), "aa", source))
+    rows += [(1000, rows[20][1], "aa", "rare"), (1001, rows[20][1] + " ###" * 90, None, None)]
+    found = {r.doc_id: r for r in apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {i for i, r in found.items() if not r.kept} == {*range(10), 1001}
+    assert found[150].max_symbol_share > 2 * found[0].max_symbol_share
+    assert found[0].max_symbol_share < found[1000].max_symbol_share < found[150].max_symbol_share
+
+
 def test_classifiers_on_held_out_rows(spark, empty):
     rows = []
     for i in range(400):
