@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from celltrace.functions.values import render
 from celltrace.operators.mapping import GoldCatalog, resolve_gold_address
+from celltrace.operators.small import splittable
 from celltrace.spec import DEFAULT_SPEC, Spec
 
 #: A column that tells the rows of a gold table apart. Tables that have it get it back from lookups.
@@ -166,7 +167,7 @@ def lookup_gold(addresses: DataFrame, gold: dict[str, DataFrame], plan: CellPlan
         & (F.col("_a_pval") == F.col("k_pval"))
     )
     additional = F.col("mapping_kind") == spec.kind_additional
-    joined = keyed.join(cells, cond, "left")
+    joined = keyed.join(splittable(cells, "k_decl"), cond, "left")
     return joined.select(
         *[c for c in addresses.columns],
         F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint").alias("match_count"),

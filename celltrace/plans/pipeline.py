@@ -27,6 +27,7 @@ from celltrace.operators.mapping import (
     unmapped_fields,
 )
 from celltrace.operators.numbering import number_by
+from celltrace.operators.small import rows_of
 from celltrace.sources.dictionary import scan_dictionary
 from celltrace.sources.documents import NoDocumentsError, parsed_documents, spread
 from celltrace.sources.tables import Tables
@@ -63,7 +64,8 @@ class Reconciliation:
         self.tables = tables
         self.spec = spec
         self.database = database or spec.database
-        self.files = spread(files if files is not None else tables.filing_files)
+        self.every_file = files is None
+        self.files = spread(tables.filing_files if files is None else files)
         self.gold_index = gold_index
         self.operations = operations
 
@@ -111,6 +113,20 @@ class Reconciliation:
     def field_table(self) -> DataFrame:
         return self.fields.select(*shred.FIELD_TABLE_COLUMNS)
 
+    @cached_property
+    def taxpayers(self) -> DataFrame | None:
+        """The taxpayers of the files given; None for the whole landing table, or if they are too many to broadcast."""
+        if self.every_file:
+            return None
+        found = self.units.select("entity_id").distinct()
+        return found if found.limit(self.spec.run_taxpayers + 1).count() <= self.spec.run_taxpayers else None
+
+    def of_taxpayers(self, tables: dict[str, DataFrame], column: str) -> dict[str, DataFrame]:
+        """`tables` without the rows of other taxpayers, so that a lookup for a few files reduces only what they can find."""
+        if self.taxpayers is None:
+            return tables
+        return {t: rows_of(df, column, self.taxpayers) for t, df in tables.items()}
+
     # dictionary -----------------------------------------------------------
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -151,8 +167,9 @@ class Reconciliation:
     @cached_property
     def lookups(self) -> DataFrame:
         """Every mapped field with its gold lookup result (invalid addresses not looked up)."""
-        cells = self.gold_index.cells if self.gold_index is not None else None
-        return lookup_gold(self.addresses, self.gold, self.cell_plan, self.spec, cells)
+        if self.gold_index is not None:
+            return lookup_gold(self.addresses, self.gold, self.cell_plan, self.spec, self.gold_index.cells)
+        return lookup_gold(self.addresses, self.of_taxpayers(self.gold, self.spec.gold_entity), self.cell_plan, self.spec)
 
     @cached_property
     def errors(self) -> DataFrame:

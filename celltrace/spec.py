@@ -60,6 +60,8 @@ class Spec:
     default_run_id: str = "MANUAL_EXEC"
     # Largest metadata table (dictionary, rules) that is broadcast.
     broadcast_rows: int = 1_000_000
+    # Most taxpayers of one run whose gold and silver rows are picked out before a lookup.
+    run_taxpayers: int = 200_000
     # Spellings of "no value" that clean_values turns into NULL.
     null_spellings: tuple[str, ...] = ("none", "nan", "null")
     # Dictionary CSV column names and the names we give them.
