@@ -21,7 +21,7 @@ from celltrace.llm.quality import score_quality
 from celltrace.llm.quality_rules import apply_quality_rules
 from celltrace.llm.repeated_passages import remove_repeated_passages
 from celltrace.llm.token_counts import PieceCounter, count_tokens
-from celltrace.llm.toxicity import score_toxicity
+from celltrace.llm.toxicity import ExampleIndex, score_toxicity, weigh_words
 from celltrace.llm.warc import read_archive, write_archive
 from celltrace.session import shared_dir
 
@@ -226,6 +226,29 @@ def test_toxicity_finds_copies_and_rare_labels(spark):
         assert scored[2000].score > max(scored[i].score for i, _ in copies)
 
 
+def test_nearest_examples_equal_brute_force():
+    draw = np.random.default_rng(1)
+    texts = [(draw.zipf(1.3, draw.integers(1, 80)) % 500).astype(np.uint64) for _ in range(300)]
+    texts += [texts[7], texts[7], np.zeros(0, np.uint64)]
+    labels = draw.integers(0, 2, len(texts))
+    vocabulary = weigh_words(texts, labels)
+    index = ExampleIndex(vocabulary, list(range(len(texts))), texts, labels, (150, 150))
+
+    def dense(text: np.ndarray) -> np.ndarray:
+        row = np.zeros(len(vocabulary.words))
+        words, weights = vocabulary.vector(text)
+        row[words] = weights
+        return row
+
+    examples = np.array([dense(texts[i]) for i in index.ids])
+    queries = [*texts[:40], texts[-1], np.array([1, 2, 10_000], np.uint64)]
+    for text, (found, cosines) in zip(queries, index.search([vocabulary.vector(x) for x in queries]), strict=True):
+        every = examples @ dense(text)
+        expected = np.sort(every[every > 0])[::-1][:index.nearest]
+        assert cosines == pytest.approx(expected) and every[found] == pytest.approx(cosines)
+        assert len(set(found.tolist())) == len(found)
+
+
 def test_network_gradient_equals_differences():
     network, draw = Network.new(3, 4), np.random.default_rng(0)
     codes, labels = draw.integers(90, 96, (5, WINDOW)).astype(np.uint8), np.array([0, 1, 2, 1, 0])
