@@ -152,3 +152,8 @@ def test_small_decimals_have_no_exponent(spark, ansi):
         assert [r[0] for r in df.select(render("d", T.DecimalType(20, 8))).collect()] == ["0.00000000", "-1234.50000000", None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_suggestions_merge_tables_that_grow(spark, tmp_path):
+    plan = q.suggest_mappings(spark, write_tables(str(tmp_path)))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [kind" in plan
