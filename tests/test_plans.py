@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from celltrace.plans import queries as q
@@ -19,6 +21,26 @@ def test_no_python_or_cartesian(spark, name):
         assert bad not in plan, bad
 
 
+@pytest.mark.parametrize("name", [
+    "reconcile_two_way", "compare_null_aware", "compare_exact_decimal", "mismatch_by_column", "top_entities_by_mismatch",
+    "document_scorecard", "gold_cells_without_field", "control_totals", "reconcile_three_way"])
+def test_generated_methods_are_small_enough_to_be_compiled(spark, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # generated code shows only in a final plan
+    try:
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        code = getattr(q, name)(spark, folder("sf0.001"))._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
+    assert sizes and 0 < min(sizes) and max(sizes) < 8000  # the JVM interprets larger methods for good
+
+
+def test_counts_of_outcomes_look_cells_up_once(spark):
+    plan = physical(q.mismatch_by_column(spark, folder("sf0.001")))
+    assert sum("gold_returns.parquet" in line and "ReadSchema" in line for line in plan.splitlines()) == 1
+    assert "doc_no" not in plan  # reports without document numbers do not join them
+
+
 def test_gold_scan_reads_only_referenced_columns(spark):
     plan = physical(q.reconcile_two_way(spark, folder("sf0.001")))
     scans = [line for line in plan.splitlines() if "gold_returns.parquet" in line and "ReadSchema" in line]
