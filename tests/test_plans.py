@@ -41,6 +41,12 @@ def test_counts_of_outcomes_look_cells_up_once(spark):
     assert "doc_no" not in plan  # reports without document numbers do not join them
 
 
+def test_compared_pairs_come_from_one_pass(spark):
+    plan = physical(q.compare_strict(spark, folder("sf0.001")))
+    # Only the lookup reads cells; the lineage reads load ids alone.
+    assert sum("gold_returns.parquet" in line and "ReadSchema" in line and "SAT_" in line for line in plan.splitlines()) == 1
+
+
 def test_gold_scan_reads_only_referenced_columns(spark):
     plan = physical(q.reconcile_two_way(spark, folder("sf0.001")))
     scans = [line for line in plan.splitlines() if "gold_returns.parquet" in line and "ReadSchema" in line]
