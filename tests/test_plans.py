@@ -47,6 +47,13 @@ def test_compared_pairs_come_from_one_pass(spark):
     assert sum("gold_returns.parquet" in line and "ReadSchema" in line and "SAT_" in line for line in plan.splitlines()) == 1
 
 
+def test_report_order_needs_no_sampling(spark):
+    report = q.reconcile_two_way(spark, folder("sf0.001"))
+    assert "rangepartitioning" not in physical(report)
+    keys = [(r.doc_no, r.gold_path.split(".")[1], r.json_path) for r in report.collect()]
+    assert keys and keys == sorted(keys)
+
+
 def test_gold_scan_reads_only_referenced_columns(spark):
     plan = physical(q.reconcile_two_way(spark, folder("sf0.001")))
     scans = [line for line in plan.splitlines() if "gold_returns.parquet" in line and "ReadSchema" in line]
