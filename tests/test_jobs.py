@@ -57,6 +57,9 @@ def test_json_numbers_keep_their_spelling(spark):
     values = {r.field: r.value for r in numbered_rows(df, "p", keys=()).collect()}
     assert {k: values[k] for k in "acdel"} == {"a": "7000.0", "c": 'x 1.0, "2"', "d": "1e3", "e": "NaN", "l": "0.10"}
     assert df.select(F.try_parse_json(numbers_as_written("p")).isNull()).collect()[1][0]
+    # Broken text, made up for this test: a string without end must not turn into a whole one.
+    broken = spark.createDataFrame([('"5NaN,',), ('"-1.50, a',)], "p string")
+    assert [r[0] for r in broken.select(F.try_parse_json(numbers_as_written("p")).isNull()).collect()] == [True, True]
     assert df.select(standard_json(F.lit('{"a": NaN, "b": "NaN"}'))).first()[0] == '{"a": null, "b": "NaN"}'
 
 
