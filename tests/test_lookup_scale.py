@@ -59,3 +59,17 @@ def test_lookups_of_a_run_read_only_its_taxpayers(spark):
     assert all(df.count() < t[name].count() for name, df in rec.of_taxpayers(rec.gold, rec.spec.gold_entity).items())
     assert multiset(rec.lookups.collect()) == multiset(every.lookups.collect())
     assert multiset(ThreeWay(rec).silver_lookup().collect()) == multiset(ThreeWay(every).silver_lookup().collect())
+
+
+def test_load_ids_are_joined_to_whole_units(spark, tmp_path):
+    rec = Reconciliation(Tables(spark, write_tables(str(tmp_path))))
+    plan = ThreeWay(rec).lookups._jdf.queryExecution().analyzed().toString()
+    join = re.search(r"Join LeftOuter, \(declaration_id#\d+ = declaration_id#\d+\)", plan)
+    assert plan.index("Generate inline") < join.start()  # further down the plan, so before entries become rows
+
+
+def test_fields_are_not_shuffled_by_pivot_key(spark, tmp_path, small_partitions):
+    rec = Reconciliation(Tables(spark, write_tables(str(tmp_path))))
+    plan = ThreeWay(rec).lookups._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin .*p_concept#", plan)
+    assert not re.search(r"SortMergeJoin .*p_concept#", plan)
